@@ -248,3 +248,9 @@ def reload_weather_days(spark: SparkSession, readings: DataFrame, path: str, lo:
     result = kept.unionByName(recomputed).unionByName(added).checkpoint(eager=True)
     result.coalesce(1).write.mode("overwrite").parquet(path)
     return result
+
+
+def reset_tables(spark: SparkSession, lake: Lake, names: list[str] | None = None) -> None:
+    """Create the star tables empty (all of them, or the named ones), replacing what is stored."""
+    for name in names or list(S.STAR_SCHEMAS):
+        spark.createDataFrame([], S.STAR_SCHEMAS[name]).write.mode("overwrite").parquet(lake.table(name))

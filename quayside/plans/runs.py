@@ -8,8 +8,6 @@ path (cleaning, exports, day replacement) write into a fresh run folder of their
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from quayside.operators import analytics as A
 from quayside.operators import profiling as P
 from quayside.operators import quality as Q
 from quayside.operators import warehouse as W
-from quayside.operators.cleaning import clean_port_calls, clean_weather
 from quayside.operators.sinks import read_stored
 from quayside.plans import refresh as R
 from quayside.session import configure, new_run_dir
@@ -29,6 +26,9 @@ from quayside.sources.tables import read_table
 DEFAULT_AS_OF = "2026-03-01 00:00:00"
 
 _warehouses: dict[tuple, R.Lake] = {}
+# Stored tables of a refreshed lake, read once per session: the lake is not written again after
+# its refresh, so the file listings taken when these DataFrames were created stay valid.
+_stored_reads: dict[tuple, object] = {}
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -56,16 +56,24 @@ def warehouse(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -
     return lake
 
 
+def _stored(spark: SparkSession, folder: str, as_of: object, what: str, reader):
+    lake = warehouse(spark, folder, as_of)
+    key = (lake.root, what)
+    if key not in _stored_reads:
+        _stored_reads[key] = reader(spark, lake)
+    return _stored_reads[key]
+
+
 def star(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> A.Star:
-    return R.read_star(spark, warehouse(spark, folder, as_of))
+    return _stored(spark, folder, as_of, "star", R.read_star)
 
 
 def clean_calls(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    return R.read_clean_port(spark, warehouse(spark, folder, as_of))
+    return _stored(spark, folder, as_of, "clean_port", R.read_clean_port)
 
 
 def clean_readings(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    return R.read_clean_weather(spark, warehouse(spark, folder, as_of))
+    return _stored(spark, folder, as_of, "clean_weather", R.read_clean_weather)
 
 
 # Cleaning jobs
@@ -332,15 +340,3 @@ def run_weather_delay_flagship(spark: SparkSession, folder: str, as_of: object =
     lazy = R.lazy_star(read_table(spark, folder, "port_rows"), read_table(spark, folder, "weather_rows"), as_of)
     return A.delay_by_weather(lazy, start, end)
 
-
-def landed_clean_calls(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    """Clean calls computed in memory (no zone), for jobs that only read them."""
-    return clean_port_calls(read_table(spark, folder, "port_rows"), R.fixed_as_of(as_of))
-
-
-def landed_clean_readings(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    return clean_weather(read_table(spark, folder, "weather_rows"), R.fixed_as_of(as_of))
-
-
-def _today() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()
