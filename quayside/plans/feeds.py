@@ -231,13 +231,18 @@ def run_land_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*S.WEATHER_FIELDS, "date", "hour")
 
 
-def run_restart_port_stream(spark: SparkSession, folder: str, cut_batches: int = 2) -> DataFrame:
-    """Stop the port landing after `cut_batches` micro-batches, restart from the checkpoint."""
+def run_restart_port_stream(spark: SparkSession, folder: str, cut_batches: int = 2,
+                            interval: str = "1 second") -> DataFrame:
+    """Stop the port landing after `cut_batches` micro-batches, restart from the checkpoint.
+
+    The first run is continuous (every `interval`) and is stopped once the cut is committed;
+    the second drains the rest from the same checkpoint and output folder.
+    """
     spark = _session(spark)
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "restart-port")
     out, ckpt = posixpath.join(run, "port"), posixpath.join(run, "_checkpoint")
-    first = L.land_port_topic(spark, out, ckpt, path=topic, drain=False, files_per_batch=1)
+    first = L.land_port_topic(spark, out, ckpt, path=topic, drain=False, files_per_batch=1, interval=interval)
     L.run_until(first, cut_batches)
     L.land_port_topic(spark, out, ckpt, path=topic, files_per_batch=1).awaitTermination()
     return L.read_landed(spark, out, ["msg_partition", "msg_offset"] + S.PORT_FIELDS)

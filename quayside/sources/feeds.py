@@ -77,7 +77,7 @@ def ok_payloads(payloads: DataFrame, feed: str) -> DataFrame:
 
 def _objects(items: Column, schema: StructType) -> Column:
     """The object items of a JSON array read as text, decoded; other items are dropped."""
-    kept = F.filter(items, lambda x: F.ltrim(x).startswith("{"))
+    kept = F.filter(items, lambda x: F.ltrim(x).startswith("{") & F.json_object_keys(x).isNotNull())
     return F.transform(kept, lambda x: F.from_json(x, schema))
 
 
