@@ -369,3 +369,41 @@ def delay_bands_daily(star: Star, start=DEFAULT_START, end=DEFAULT_END,
 def weather_delay_bands(star: Star, start=DEFAULT_START, end=DEFAULT_END,
                         warn: float = WEATHER_DELAY_BANDS[0], alert: float = WEATHER_DELAY_BANDS[1]) -> DataFrame:
     return delay_by_weather(star, start, end).withColumn("band", band("average_delay", warn, alert))
+
+
+# Berth planning
+
+
+def vessel_turnaround(calls: DataFrame) -> DataFrame:
+    """Hours from arrival to departure per vessel type and terminal, over calls holding both.
+
+    Calls whose departure precedes their arrival are left out as inconsistent. Grouping keys are
+    exact text; the group statistics merge partial results, so a busy terminal never gathers
+    its calls in one task.
+    """
+    stays = calls.where(F.col("arrival_time").isNotNull() & F.col("departure_time").isNotNull()
+                        & (F.col("departure_time") >= F.col("arrival_time")))
+    hours = (F.unix_micros("departure_time") - F.unix_micros("arrival_time")) / F.lit(3_600_000_000.0)
+    return (
+        stays.groupBy("vessel_type", "terminal")
+        .agg(F.count(F.lit(1)).alias("calls"), F.avg(hours).alias("avg_hours"),
+             F.min(hours).alias("min_hours"), F.max(hours).alias("max_hours"))
+        .orderBy(F.asc_nulls_last("vessel_type"), F.asc_nulls_last("terminal"))
+    )
+
+
+def terminal_daily_load(star: Star, start=DEFAULT_START, end=DEFAULT_END, days: int = 7) -> DataFrame:
+    """Events and cargo per terminal and day, with the mean daily events of the last `days` days.
+
+    The rolling mean divides by the window's calendar length, so days without events count as
+    zero. Facts are reduced to one row per terminal and day before the window, so the window
+    partition of even the busiest terminal holds one row per day.
+    """
+    joined = star_join(in_range(star.fact, start, end), star.dim_terminal.select("terminal_key", "terminal_name"),
+                       "terminal_key", star.bound(MAX_TERMINALS))
+    daily = joined.groupBy(F.col("terminal_name").alias("terminal"), "date_key").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("cargo_volume").cast("bigint").alias("total_cargo"))
+    with_day = daily.select("terminal", _time(), "events", "total_cargo")
+    w = Window.partitionBy("terminal").orderBy(F.unix_date("time")).rangeBetween(-(days - 1), 0)
+    return with_day.withColumn("rolling_events", F.sum("events").over(w) / F.lit(float(days))) \
+        .orderBy("terminal", "time")

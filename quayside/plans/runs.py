@@ -333,6 +333,14 @@ def run_weather_delay_bands(spark, folder):
     return A.weather_delay_bands(star(spark, folder))
 
 
+def run_vessel_turnaround(spark, folder):
+    return A.vessel_turnaround(clean_calls(spark, folder))
+
+
+def run_terminal_daily_load(spark, folder):
+    return A.terminal_daily_load(star(spark, folder))
+
+
 def run_weather_delay_flagship(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF,
                                start: str = A.DEFAULT_START, end: str = A.DEFAULT_END) -> DataFrame:
     """Does weather change port delays? From landed rows to the answer as one lazy plan."""

@@ -283,6 +283,23 @@ QUERIES: dict[str, str] = {
                     THEN corr(CAST(f.delay_minutes AS DOUBLE), w.avg_temp_celsius) END AS correlation
         FROM fr f JOIN dim_weather w ON f.weather_key = w.weather_key
         WHERE f.delay_minutes IS NOT NULL AND w.avg_temp_celsius IS NOT NULL""",
+    "vessel_turnaround": """
+        SELECT vessel_type, terminal, count(*) AS calls,
+               avg((epoch_us(departure_time) - epoch_us(arrival_time)) / 3600000000.0) AS avg_hours,
+               min((epoch_us(departure_time) - epoch_us(arrival_time)) / 3600000000.0) AS min_hours,
+               max((epoch_us(departure_time) - epoch_us(arrival_time)) / 3600000000.0) AS max_hours
+        FROM clean_port
+        WHERE arrival_time IS NOT NULL AND departure_time IS NOT NULL AND departure_time >= arrival_time
+        GROUP BY vessel_type, terminal ORDER BY vessel_type ASC NULLS LAST, terminal ASC NULLS LAST""",
+    "terminal_daily_load": f"""
+        SELECT terminal, time, events, total_cargo,
+               sum(events) OVER (PARTITION BY terminal ORDER BY time
+                                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS rolling_events
+        FROM (SELECT t.terminal_name AS terminal, {_key_date('f.date_key')} AS time, count(*) AS events,
+                     CAST(sum(f.cargo_volume) AS BIGINT) AS total_cargo
+              FROM fr f JOIN dim_terminal t ON f.terminal_key = t.terminal_key
+              GROUP BY t.terminal_name, f.date_key)
+        ORDER BY terminal, time""",
     "weather_delay_flagship": """
         SELECT w.condition AS weather_condition, avg(f.delay_minutes) AS average_delay, count(*) AS total_events
         FROM fr f JOIN dim_weather w ON f.weather_key = w.weather_key
