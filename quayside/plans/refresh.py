@@ -101,6 +101,48 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+# Most distinct days a batch may touch for the stored zone to be pruned to them.
+MAX_BATCH_DAYS = 20_000
+
+
+def batch_days(rows: DataFrame, feed: str) -> list | None:
+    """The clean-zone days the landed rows can fall on, or None when there are too many.
+
+    A row's day follows from its own times (before deduplication), so it is read from the raw
+    rows with one cheap scan of the time columns; at most MAX_BATCH_DAYS + 1 values reach the
+    driver. Port rows without times are handled apart (see stored_candidates).
+    """
+    if feed == "port":
+        day = F.to_date(F.coalesce(C.parse_instant("arrival_time"), C.parse_instant("departure_time")))
+    else:
+        day = F.to_date(C.parse_instant("timestamp"))
+    found = rows.select(day.alias("d")).distinct().limit(MAX_BATCH_DAYS + 1).collect()
+    if len(found) > MAX_BATCH_DAYS:
+        return None
+    return [r.d for r in found]
+
+
+def stored_candidates(stored: DataFrame, days: list | None) -> DataFrame:
+    """Stored rows that can share a key with the batch: those of the batch's days only.
+
+    A stored copy of a dated row lives in the partition of its own day, so the other partitions
+    are pruned at the scan. Port rows with neither time are filed under their load day, so they
+    are matched against all stored rows without times, a narrow scan with pushed-down filters.
+    """
+    if days is None:
+        return stored
+    dated = [d for d in days if d is not None]
+    cond = F.col("date").isin(dated) if dated else F.lit(False)
+    if None in days:
+        cond = cond | F.col("date").isNull()
+    pruned = stored.where(cond)
+    if "arrival_time" in stored.columns:
+        undated = stored.where(F.col("arrival_time").isNull() & F.col("departure_time").isNull())
+        pruned = pruned.where(F.col("arrival_time").isNotNull() | F.col("departure_time").isNotNull())
+        return pruned.unionByName(undated)
+    return pruned
+
+
 def _clean_job(spark: SparkSession, feed: str, rows: DataFrame, cleaner, zone: str, keys: list[str],
                schema, as_of: _dt.datetime) -> StageCounts:
     zone_col = source_zone("src_file") if "src_file" in rows.columns else F.lit(None)
@@ -114,8 +156,7 @@ def _clean_job(spark: SparkSession, feed: str, rows: DataFrame, cleaner, zone: s
     dedup_obs = Observation(f"{feed}_dedup")
     cleaned = cleaner(observed, as_of).observe(dedup_obs, F.count(F.lit(1)).alias("deduplicated"))
     insert_obs = Observation(f"{feed}_insert")
-    stored = read_stored(spark, zone, schema)
-
+    stored = stored_candidates(read_stored(spark, zone, schema), batch_days(rows, feed))
     fresh = new_rows(cleaned, stored, keys).observe(insert_obs, F.count(F.lit(1)).alias("inserted"))
     # Adaptive execution may replace a branch that turned out empty by an empty relation and so
     # drop its metrics; keep the branches for this write so every stage count is reported.
