@@ -61,6 +61,8 @@ class StageCounts:
     """Rows per cleaning stage of one feed, measured while the job runs (no extra passes)."""
     feed: str
     counts: dict[str, int] = field(default_factory=dict)
+    # Days the batch could touch in the clean zone (None: too many to list).
+    days: list | None = None
 
     def rows(self) -> list[tuple[str, str, int]]:
         order = ["historical", "realtime", "union", "deduplicated", "inserted"]
@@ -156,7 +158,8 @@ def _clean_job(spark: SparkSession, feed: str, rows: DataFrame, cleaner, zone: s
     dedup_obs = Observation(f"{feed}_dedup")
     cleaned = cleaner(observed, as_of).observe(dedup_obs, F.count(F.lit(1)).alias("deduplicated"))
     insert_obs = Observation(f"{feed}_insert")
-    stored = stored_candidates(read_stored(spark, zone, schema), batch_days(rows, feed))
+    days = batch_days(rows, feed)
+    stored = stored_candidates(read_stored(spark, zone, schema), days)
     fresh = new_rows(cleaned, stored, keys).observe(insert_obs, F.count(F.lit(1)).alias("inserted"))
     # Adaptive execution may replace a branch that turned out empty by an empty relation and so
     # drop its metrics; keep the branches for this write so every stage count is reported.
@@ -166,7 +169,7 @@ def _clean_job(spark: SparkSession, feed: str, rows: DataFrame, cleaner, zone: s
     counts: dict[str, int] = {}
     for obs in (read_obs, dedup_obs, insert_obs):
         counts.update({k: int(v or 0) for k, v in obs.get.items()})
-    return StageCounts(feed, counts)
+    return StageCounts(feed, counts, days)
 
 
 def clean_port_job(spark: SparkSession, rows: DataFrame | None, zone: str, as_of: object = None) -> StageCounts:
@@ -235,6 +238,17 @@ def touched_calls(calls: DataFrame, loaded_calls: DataFrame, loaded_readings: Da
     return dated.unionByName(calls.where(ev.isNull()))
 
 
+def _on_days(zone: DataFrame, days: list | None, as_of: _dt.datetime) -> DataFrame:
+    """The zone restricted to the partitions a batch could write: its days and the load day."""
+    if days is None:
+        return zone
+    dated = [d for d in days if d is not None] + [as_of.date()]
+    cond = F.col("date").isin(dated)
+    if None in days:
+        cond = cond | F.col("date").isNull()
+    return zone.where(cond)
+
+
 def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_rows: DataFrame | None,
                       lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR) -> dict:
     """Clean both feeds, load the four dimensions, then replace the facts of the touched days.
@@ -248,8 +262,8 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     calls = read_clean_port(spark, lake)
     readings = read_clean_weather(spark, lake)
     stamp = as_of_column(as_of)
-    loaded_calls = calls.where(F.col("ingestion_timestamp") == stamp)
-    loaded_readings = readings.where(F.col("ingestion_timestamp") == stamp)
+    loaded_calls = _on_days(calls, port_counts.days, as_of).where(F.col("ingestion_timestamp") == stamp)
+    loaded_readings = _on_days(readings, weather_counts.days, as_of).where(F.col("ingestion_timestamp") == stamp)
 
     load_dimensions(spark, lake, loaded_calls, loaded_readings, operator)
     star = read_star(spark, lake)
