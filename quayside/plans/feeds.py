@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quayside import schemas as S
 from quayside.functions import columns as C
@@ -39,8 +40,8 @@ def _port_raw_frame(df: DataFrame) -> DataFrame:
     cols = []
     for f in S.RAW_PORT_SCHEMA.fields:
         if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name) if f.dataType != S._TYPES["STRING"]
-                        else C.as_text(f.name).alias(f.name))
+            cols.append(C.as_text(f.name).alias(f.name) if isinstance(f.dataType, StringType)
+                        else F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
