@@ -8,6 +8,8 @@ path (cleaning, exports, day replacement) write into a fresh run folder of their
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from quayside.plans import refresh as R
 from quayside.session import configure, new_run_dir
 from quayside.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The load time of the packaged runs: the day after the last landed event.
 DEFAULT_AS_OF = "2026-03-01 00:00:00"
 
@@ -108,7 +112,12 @@ def run_call_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shift_call_times(spark: SparkSession, folder: str, days: int = -40) -> DataFrame:
-    return P.shift_call_times(clean_calls(spark, folder), days)
+    """Clean calls moved by `days`; the time bounds before and after are logged."""
+    result = P.shift_times(clean_calls(spark, folder), days)
+    before, after = result.bounds_before.first(), result.bounds_after.first()
+    log.info("call time bounds before the shift: %s", before.asDict())
+    log.info("call time bounds after the shift: %s", after.asDict())
+    return result.rows
 
 
 def run_profile_clean_port(spark: SparkSession, folder: str) -> DataFrame:
