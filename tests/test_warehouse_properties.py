@@ -85,3 +85,19 @@ def test_top_ten_breaks_ties_by_group(spark):
     facts = spark.createDataFrame([(f"F{i:02d}",) for i in range(11)], "flag string")
     got = [r.flag for r in A._top(facts.groupBy("flag").count(), "count", ["flag"]).collect()]
     assert got == [f"F{i:02d}" for i in range(10)]
+
+
+def test_two_batches_give_the_facts_of_one_load(spark, tables, scratch):
+    port = read_table(spark, str(tables), "port_rows")
+    weather = read_table(spark, str(tables), "weather_rows")
+    early_port = port.where(F.col("src_file") < "raw/historical/port_sql/2025-07")
+    early_weather = weather.where(F.col("timestamp") < "2025-07")
+    split = R.Lake(f"{scratch}/split")
+    R.refresh_warehouse(spark, early_port, early_weather, split, "2026-03-01 00:00:00")
+    R.refresh_warehouse(spark, port, weather, split, "2026-03-02 00:00:00")
+    whole = R.Lake(f"{scratch}/whole")
+    R.refresh_warehouse(spark, port, weather, whole, "2026-03-02 00:00:00")
+    cols = ["event_id", "date_key", "vessel_key", "terminal_key", "weather_key"]
+    got = R.read_star(spark, split).fact.select(*cols)
+    expected = R.read_star(spark, whole).fact.select(*cols)
+    assert as_bag(got.collect()) == as_bag(expected.collect())
