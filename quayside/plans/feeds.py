@@ -19,7 +19,7 @@ from quayside.operators import impute
 from quayside.operators.cleaning import type_port_rows
 from quayside.operators.sinks import ISO_MICROS, export_csv_jsonl, insert_ignore
 from quayside.plans import refresh as R
-from quayside.plans.runs import DEFAULT_AS_OF, _session, clean_calls
+from quayside.plans.runs import DEFAULT_AS_OF, clean_calls, prepare_session
 from quayside.session import new_run_dir
 from quayside.sources import feeds as FD
 from quayside.sources import files as FL
@@ -58,12 +58,12 @@ def _weather_raw_frame(df: DataFrame) -> DataFrame:
 
 
 def run_extract_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    return PG.extract_sightings(read_table(_session(spark), folder, "scraped_pages"))
+    return PG.extract_sightings(read_table(prepare_session(spark), folder, "scraped_pages"))
 
 
 def run_build_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots of every page, written as JSON documents with a manifest; returns the snapshots."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     pages = read_table(spark, folder, "scraped_pages")
     snaps = PG.build_snapshots(pages, PG.extract_sightings(pages))
     run = new_run_dir(spark, "snapshots")
@@ -73,7 +73,7 @@ def run_build_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_flatten_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     pages = read_table(spark, folder, "scraped_pages")
     return PG.flatten_snapshots(PG.build_snapshots(pages, PG.extract_sightings(pages)))
 
@@ -122,14 +122,14 @@ def publish(df: DataFrame, topic: str, target: str | None = None, kafka: dict[st
 
 
 def run_publish_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     msgs = sighting_messages(PG.extract_sightings(read_table(spark, folder, "scraped_pages")))
     publish(msgs, M.PORT_TOPIC, new_run_dir(spark, "topic-port"), key="msg_key")
     return msgs
 
 
 def run_publish_current_weather(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     readings = FD.current_readings(read_table(spark, folder, "feed_payloads"))
     publish(readings.drop("payload_id"), M.WEATHER_TOPIC, new_run_dir(spark, "topic-weather"))
     return readings
@@ -140,7 +140,7 @@ def run_publish_current_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_collect_schedule_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule items as staged port calls; the staging table is replaced, CSV and JSONL copies kept."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     calls = FD.schedule_calls(read_table(spark, folder, "feed_payloads"))
     run = new_run_dir(spark, "schedule")
     calls.write.mode("overwrite").parquet(posixpath.join(run, "staging"))
@@ -149,14 +149,14 @@ def run_collect_schedule_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_collect_port_call_feed(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     calls = FD.port_call_feed(read_table(spark, folder, "feed_payloads"))
     calls.write.mode("append").parquet(posixpath.join(new_run_dir(spark, "port-calls"), "staging"))
     return calls
 
 
 def run_collect_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     readings = FD.hourly_readings(read_table(spark, folder, "feed_payloads"))
     run = new_run_dir(spark, "hourly")
     readings.write.mode("overwrite").parquet(posixpath.join(run, "staging"))
@@ -165,22 +165,22 @@ def run_collect_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_collect_city_weather(spark: SparkSession, folder: str, fallback: bool = False) -> DataFrame:
-    return FD.city_readings(read_table(_session(spark), folder, "feed_payloads"), fallback)
+    return FD.city_readings(read_table(prepare_session(spark), folder, "feed_payloads"), fallback)
 
 
 # History files
 
 
 def run_conform_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    return H.conform_history(read_table(_session(spark), folder, "history_lines"))
+    return H.conform_history(read_table(prepare_session(spark), folder, "history_lines"))
 
 
 def run_history_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return H.history_manifest(H.conform_history(read_table(_session(spark), folder, "history_lines")))
+    return H.history_manifest(H.conform_history(read_table(prepare_session(spark), folder, "history_lines")))
 
 
 def run_assign_missing_terminals(spark: SparkSession, folder: str) -> DataFrame:
-    return H.assign_terminals(H.conform_history(read_table(_session(spark), folder, "history_lines")))
+    return H.assign_terminals(H.conform_history(read_table(prepare_session(spark), folder, "history_lines")))
 
 
 # File drops
@@ -188,7 +188,7 @@ def run_assign_missing_terminals(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_file_drops(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Records of the dropped files landed as JSON lines; returns the records."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     records = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
     FL.land_drop_records(records, new_run_dir(spark, "drops"))
     return records
@@ -198,11 +198,11 @@ def run_ingest_file_drops(spark: SparkSession, folder: str, run_date: str = DEFA
 
 
 def run_decode_port_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return M.decode_port_messages(read_table(_session(spark), folder, "topic_messages"))
+    return M.decode_port_messages(read_table(prepare_session(spark), folder, "topic_messages"))
 
 
 def run_decode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return M.decode_weather_messages(read_table(_session(spark), folder, "topic_messages"))
+    return M.decode_weather_messages(read_table(prepare_session(spark), folder, "topic_messages"))
 
 
 def _replayed(spark: SparkSession, folder: str, files: int = 8) -> str:
@@ -213,7 +213,7 @@ def _replayed(spark: SparkSession, folder: str, files: int = 8) -> str:
 
 def run_land_port_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the port topic into the raw realtime zone; returns the landed rows."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "land-port")
     out, ckpt = posixpath.join(run, "port"), posixpath.join(run, "_checkpoint")
@@ -222,7 +222,7 @@ def run_land_port_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_land_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "land-weather")
     out, ckpt = posixpath.join(run, "weather"), posixpath.join(run, "_checkpoint")
@@ -239,7 +239,7 @@ def run_restart_port_stream(spark: SparkSession, folder: str, cut_batches: int =
     The first run is continuous (every `interval`) and is stopped once the cut is committed;
     the second drains the rest from the same checkpoint and output folder.
     """
-    spark = _session(spark)
+    spark = prepare_session(spark)
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "restart-port")
     out, ckpt = posixpath.join(run, "port"), posixpath.join(run, "_checkpoint")
@@ -256,7 +256,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     archived lines with the topic per partition: the k-th copy of a value in offset order
     pairs with the k-th archived copy, which is exact for repeated values too.
     """
-    spark = _session(spark)
+    spark = prepare_session(spark)
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "archive")
     out, ckpt = posixpath.join(run, "archive"), posixpath.join(run, "_checkpoint")
@@ -279,7 +279,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_insert_new_staged_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Insert-only staging by vessel_id over the table-store snapshots in run-day order."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     rows = read_table(spark, folder, "port_rows")
     prefix = "raw/historical/port_sql/"
     staged = rows.where(F.col("src_file").startswith(prefix)).withColumn(
@@ -294,7 +294,7 @@ def run_insert_new_staged_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_export_clean_port(spark: SparkSession, folder: str) -> DataFrame:
     """Export clean calls as CSV and JSON lines; returns the JSON-lines export read back."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     calls = clean_calls(spark, folder)
     run = new_run_dir(spark, "export")
     jsonl = posixpath.join(run, "jsonl")
@@ -309,7 +309,7 @@ def run_snapshot_staging_tables(spark: SparkSession, folder: str, run_date: str
     Rows are landed under raw/historical/<store>/<run_date> in files of at most 1,000 records;
     a same-day rerun overwrites that day only. Returns rows landed per store.
     """
-    spark = _session(spark)
+    spark = prepare_session(spark)
     port = read_table(spark, folder, "port_rows")
     weather = read_table(spark, folder, "weather_rows")
     store = F.regexp_extract("src_file", r"raw/historical/([^/]+)/", 1)
@@ -328,7 +328,7 @@ def run_snapshot_staging_tables(spark: SparkSession, folder: str, run_date: str
 
 def run_impute_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Typed landed port rows with absent fields filled from seeded ranges and lists."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     typed = type_port_rows(read_table(spark, folder, "port_rows"))
     return impute.impute_fields(typed, impute.PORT_CALL_RULES, keys=["vessel_id", "arrival_time", "departure_time", "status"])
 
@@ -366,7 +366,7 @@ def all_weather_sources(spark: SparkSession, folder: str, run_date: str = DEFAUL
 
 
 def run_clean_all_port_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     frames = [_port_raw_frame(f) for f in all_port_sources(spark, folder)]
     union = reduce(DataFrame.unionByName, frames)
     lake = R.Lake(new_run_dir(spark, "clean-all-port"))
@@ -375,7 +375,7 @@ def run_clean_all_port_feeds(spark: SparkSession, folder: str, as_of: object = D
 
 
 def run_clean_all_weather_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     frames = [_weather_raw_frame(f) for f in all_weather_sources(spark, folder)]
     union = reduce(DataFrame.unionByName, frames)
     lake = R.Lake(new_run_dir(spark, "clean-all-weather"))

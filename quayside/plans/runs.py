@@ -35,7 +35,8 @@ _warehouses: dict[tuple, R.Lake] = {}
 _stored_reads: dict[tuple, object] = {}
 
 
-def _session(spark: SparkSession) -> SparkSession:
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """The caller's session with the job settings applied (UTC, adaptive execution)."""
     return configure(spark)
 
 
@@ -45,7 +46,7 @@ def _seasonal_range(as_of: object) -> tuple[str, str]:
 
 def warehouse(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> R.Lake:
     """The lake refreshed from `folder` in this session, refreshing it on first use."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     try:
         app = spark.sparkContext.applicationId
     except Exception:
@@ -85,14 +86,14 @@ def clean_readings(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_
 
 def run_clean_port_calls(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
     """Clean the landed port rows into a fresh clean zone; returns the zone read back."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     lake = R.Lake(new_run_dir(spark, "clean-port"))
     R.clean_port_job(spark, read_table(spark, folder, "port_rows"), lake.clean_port, as_of)
     return R.read_clean_port(spark, lake)
 
 
 def run_clean_weather(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
-    spark = _session(spark)
+    spark = prepare_session(spark)
     lake = R.Lake(new_run_dir(spark, "clean-weather"))
     R.clean_weather_job(spark, read_table(spark, folder, "weather_rows"), lake.clean_weather, as_of)
     return R.read_clean_weather(spark, lake)
@@ -100,7 +101,7 @@ def run_clean_weather(spark: SparkSession, folder: str, as_of: object = DEFAULT_
 
 def run_stage_counts(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
     """Rows per cleaning stage of both feeds, measured during a first run into empty zones."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     lake = R.Lake(new_run_dir(spark, "stage-counts"))
     port = R.clean_port_job(spark, read_table(spark, folder, "port_rows"), lake.clean_port, as_of)
     weather = R.clean_weather_job(spark, read_table(spark, folder, "weather_rows"), lake.clean_weather, as_of)
@@ -182,7 +183,7 @@ def run_replace_fact_days(spark: SparkSession, folder: str, lo: str = "2025-11-0
                           include_null: bool = True, first: object = DEFAULT_AS_OF,
                           second: object = "2026-03-02 00:00:00") -> DataFrame:
     """Store facts of all calls (as_of `first`), then reload the days lo..hi (as_of `second`)."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     lake = warehouse(spark, folder, first)
     stored_star = R.read_star(spark, lake)
     calls = R.read_clean_port(spark, lake)
@@ -204,7 +205,7 @@ def run_replace_fact_days(spark: SparkSession, folder: str, lo: str = "2025-11-0
 def run_recompute_weather_days(spark: SparkSession, folder: str, cutoff: str = "2025-12-01 00:00:00",
                                lo: str = "2025-11-01", hi: str = "2025-11-30") -> DataFrame:
     """Weather dimension stored from readings before `cutoff`, then days lo..hi recomputed."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     readings = clean_readings(spark, folder)
     run = R.Lake(new_run_dir(spark, "recompute-weather"))
     path = run.table("dim_weather")
@@ -353,7 +354,7 @@ def run_terminal_daily_load(spark, folder):
 def run_weather_delay_flagship(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF,
                                start: str = A.DEFAULT_START, end: str = A.DEFAULT_END) -> DataFrame:
     """Does weather change port delays? From landed rows to the answer as one lazy plan."""
-    spark = _session(spark)
+    spark = prepare_session(spark)
     lazy = R.lazy_star(read_table(spark, folder, "port_rows"), read_table(spark, folder, "weather_rows"), as_of)
     return A.delay_by_weather(lazy, start, end)
 

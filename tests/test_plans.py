@@ -36,3 +36,28 @@ def test_seasonal_questions_broadcast_the_calendar(spark, tables, capsys):
 def test_no_python_in_plans(spark, tables, capsys, job):
     text = plan_text(job(spark, str(tables)), capsys)
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.dedup import keep_smallest
+
+    # Rows made up for the test: key 0 holds a third of them, with null and repeated values.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997).alias("k"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") * 31) % 101).alias("a"),
+        (F.col("id") % 13).alias("b"),
+    ).repartition(8)
+    got = keep_smallest(df, ["k"], ["a", "b"])
+    rows = {r.k: (r.a, r.b) for r in got.collect()}
+    brute = {}
+    for r in df.collect():
+        cand = (r.a is None, r.a, r.b)
+        best = brute.get(r.k)
+        if best is None or cand < best:
+            brute[r.k] = cand
+    assert rows == {k: (v[1], v[2]) for k, v in brute.items()}
+    text = plan_text(got, capsys)
+    assert "partial_min" in text and "Exchange" in text
