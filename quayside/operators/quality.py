@@ -72,18 +72,37 @@ def check_constraints(star: Star) -> DataFrame:
     for table, column in NOT_NULL:
         parts.append(_row(table, "not_null", column,
                           t[table].agg(F.count_if(F.col(column).isNull()).alias("violations"))))
-    for column, dim in FOREIGN_KEYS:
-        keys = t[dim].select(F.col(column).alias("k")).distinct()
-        orphans = t["fact_port_events"].where(F.col(column).isNotNull()).join(
-            keys, F.col(column) == F.col("k"), "left_anti")
-        parts.append(_row("fact_port_events", "foreign_key", column,
-                          orphans.agg(F.count(F.lit(1)).alias("violations"))))
+    parts.extend(_fact_checks(t))
     for table, column, limit in MAX_LENGTHS:
+        if table == "fact_port_events":
+            continue
         parts.append(_row(table, "max_length", column,
                           t[table].agg(F.count_if(F.char_length(column) > limit).alias("violations"))))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _fact_checks(t: dict[str, DataFrame]) -> list[DataFrame]:
+    """Foreign keys and text lengths of the fact in one pass over it.
+
+    Each dimension's distinct keys are joined on with a marker column; a fact row whose key is
+    set but finds no marker is an orphan. All counts come from one aggregate.
+    """
+    fact = t["fact_port_events"]
+    for column, dim in FOREIGN_KEYS:
+        keys = t[dim].select(F.col(column).alias(f"__k_{column}")).distinct().withColumn(f"__in_{column}", F.lit(True))
+        fact = fact.join(keys, fact[column] == keys[f"__k_{column}"], "left")
+    counts = [F.count_if(F.col(column).isNotNull() & F.col(f"__in_{column}").isNull()).alias(f"fk_{column}")
+              for column, _ in FOREIGN_KEYS]
+    lengths = [(column, limit) for table, column, limit in MAX_LENGTHS if table == "fact_port_events"]
+    counts += [F.count_if(F.char_length(column) > limit).alias(f"len_{column}") for column, limit in lengths]
+    totals = fact.agg(*counts)
+    rows = [_row("fact_port_events", "foreign_key", column, totals.select(F.col(f"fk_{column}").alias("violations")))
+            for column, _ in FOREIGN_KEYS]
+    rows += [_row("fact_port_events", "max_length", column, totals.select(F.col(f"len_{column}").alias("violations")))
+             for column, _ in lengths]
+    return rows
+
+
 def vessel_name_conflicts(calls: DataFrame) -> DataFrame:
     """IMO numbers seen under two or more exact names, with the sorted names and call count."""
     named = calls.where(F.col("imo_number").isNotNull() & F.col("vessel_name").isNotNull())

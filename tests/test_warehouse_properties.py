@@ -101,3 +101,35 @@ def test_two_batches_give_the_facts_of_one_load(spark, tables, scratch):
     got = R.read_star(spark, split).fact.select(*cols)
     expected = R.read_star(spark, whole).fact.select(*cols)
     assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
+def test_seeded_violations_are_counted(spark):
+    from quayside.operators.analytics import Star
+    from quayside.operators.quality import check_constraints
+    from quayside.schemas import DIM_DATE_SCHEMA, DIM_TERMINAL_SCHEMA, DIM_VESSEL_SCHEMA, DIM_WEATHER_SCHEMA
+
+    # Star rows made up for the test, each violation planted on purpose.
+    dates = spark.createDataFrame([(20250101, None, 2025, 1, 1, 4, "Wednesday", "January", False, "Saison Seche"),
+                                   (20250101, dt.date(2025, 1, 1), 2025, 1, 1, 4, "W" * 21, "January", False,
+                                    "Saison Seche")], DIM_DATE_SCHEMA)
+    vessels = spark.createDataFrame([(1, 9000001, "A", "T", "F", None, None, None),
+                                     (None, 9000001, "B", "T", "F", None, None, None)], DIM_VESSEL_SCHEMA)
+    terminals = spark.createDataFrame([(7, "T1", "Nord", "Op")], DIM_TERMINAL_SCHEMA)
+    weather = spark.createDataFrame([(5, dt.date(2025, 1, 1), 20.0, "Sunny", 70, None)], DIM_WEATHER_SCHEMA)
+    fact = spark.createDataFrame(
+        [("e1", 20250101, 1, 7, 5, 1, 1, 1.0, "arrival", "Arrived", dt.datetime(2026, 1, 1)),
+         ("e2", 20250102, 2, 8, None, 1, 1, 1.0, "x" * 51, "Arrived", dt.datetime(2026, 1, 1))], FACT_SCHEMA)
+    got = {(r.table_name, r.rule, r.column_name): r.violations
+           for r in check_constraints(Star(dates, vessels, terminals, weather, fact)).collect()}
+    assert len(got) == 24
+    assert got[("dim_date", "primary_key", "date_key")] == 2
+    assert got[("dim_vessel", "primary_key", "vessel_key")] == 1
+    assert got[("dim_vessel", "unique", "imo_number")] == 2
+    assert got[("dim_date", "not_null", "full_date")] == 1
+    assert got[("dim_date", "max_length", "day_name")] == 1
+    assert got[("fact_port_events", "foreign_key", "date_key")] == 1
+    assert got[("fact_port_events", "foreign_key", "vessel_key")] == 1
+    assert got[("fact_port_events", "foreign_key", "terminal_key")] == 1
+    assert got[("fact_port_events", "foreign_key", "weather_key")] == 0
+    assert got[("fact_port_events", "max_length", "traffic_type")] == 1
+    assert sum(got.values()) == 11
