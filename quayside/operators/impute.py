@@ -25,6 +25,8 @@ class Rule:
 
 # Ranges and choices of the port-call feed's fallbacks.
 PORT_CALL_RULES = [
+    Rule("vessel_id", 100000, 999999),
+    Rule("imo_number", 9000000, 9999999),
     Rule("draft_depth", 8.0, 14.0, decimals=1),
     Rule("quay_number", 1, 15),
     Rule("cargo_volume", 5000, 50000),

@@ -76,3 +76,10 @@ def test_imputation_fills_only_nulls_within_ranges(spark):
     assert got["b"].imputed_fields == ["weather_condition"]
     again = {r.vessel_id: r for r in impute.impute_fields(df, rules, ["vessel_id"]).collect()}
     assert again == got
+
+
+def test_missing_ids_get_numbers_in_range(spark):
+    df = spark.createDataFrame([(None, None, "2025-01-01")], "vessel_id string, imo_number bigint, arrival string")
+    got = impute.impute_fields(df, impute.PORT_CALL_RULES, ["arrival"]).first()
+    assert 100000 <= int(got.vessel_id) <= 999999 and 9000000 <= got.imo_number <= 9999999
+    assert got.imputed_fields == ["imo_number", "vessel_id"]
