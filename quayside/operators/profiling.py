@@ -85,3 +85,20 @@ def recent_calls(calls: DataFrame, as_of: object, span: str = "30 days") -> Data
     pruned = calls.where(F.col("date").between(F.to_date(start) - F.expr("INTERVAL 1 DAY"),
                                                F.to_date(end) + F.expr("INTERVAL 1 DAY")))
     return pruned.where(t.between(start, end))
+
+
+def weather_day_completeness(readings: DataFrame) -> DataFrame:
+    """Per day: readings, distinct hours covered and the covered share of the day's 24 hours.
+
+    Counting hours goes through (day, hour) groups first, so no day's readings are gathered in
+    one task. A day whose share is below 1 was frozen into the warehouse while partial if it was
+    loaded before its remaining hours arrived.
+    """
+    dated = readings.where(F.col("date").isNotNull())
+    per_hour = dated.groupBy("date", F.hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_hour.groupBy("date")
+        .agg(F.sum("n").cast("bigint").alias("readings"), F.count(F.lit(1)).alias("hours_covered"))
+        .withColumn("share_of_day", F.col("hours_covered") / F.lit(24.0))
+        .orderBy("date")
+    )

@@ -148,6 +148,10 @@ def run_daily_weather_rollup(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("avg_humidity").cast("double").alias("avg_humidity"), "condition", "readings")
 
 
+def run_weather_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return P.weather_day_completeness(clean_readings(spark, folder))
+
+
 # Warehouse jobs
 
 

@@ -300,6 +300,11 @@ QUERIES: dict[str, str] = {
               FROM fr f JOIN dim_terminal t ON f.terminal_key = t.terminal_key
               GROUP BY t.terminal_name, f.date_key)
         ORDER BY terminal, time""",
+    "weather_day_completeness": """
+        SELECT date, sum(n) AS readings, count(*) AS hours_covered, count(*) / 24.0 AS share_of_day
+        FROM (SELECT date, hour(timestamp) AS h, count(*) AS n FROM clean_weather
+              WHERE date IS NOT NULL GROUP BY date, hour(timestamp))
+        GROUP BY date ORDER BY date""",
     "weather_delay_flagship": """
         SELECT w.condition AS weather_condition, avg(f.delay_minutes) AS average_delay, count(*) AS total_events
         FROM fr f JOIN dim_weather w ON f.weather_key = w.weather_key
