@@ -103,3 +103,32 @@ def test_call_without_times_is_filed_under_load_day(spark):
                                      "departure_time string, status string")
     got = clean_port_calls(df, "2026-03-01 10:00:00").collect()
     assert len(got) == 1 and got[0].date == dt.date(2026, 3, 1)
+
+
+def test_lookback_includes_both_ends_and_drops_untimed_calls(spark):
+    from quayside.operators.profiling import recent_calls
+
+    as_of = dt.datetime(2026, 3, 1)
+    times = [as_of, as_of - dt.timedelta(days=30), as_of - dt.timedelta(days=30, seconds=1),
+             as_of + dt.timedelta(seconds=1), None]
+    rows = [(f"v{i}", t, None, t.date() if t else dt.date(2026, 3, 1)) for i, t in enumerate(times)]
+    calls = spark.createDataFrame(rows, "vessel_id string, arrival_time timestamp, departure_time timestamp, "
+                                        "date date")
+    got = sorted(r.vessel_id for r in recent_calls(calls, "2026-03-01 00:00:00", "30 days").collect())
+    assert got == ["v0", "v1"]
+
+
+def test_shifted_bounds_equal_old_bounds_moved(spark):
+    from quayside.operators.profiling import shift_times
+
+    rows = [("a", "Arrived", dt.datetime(2025, 3, 10, 7, 30), None),
+            ("b", "Departed", None, dt.datetime(2025, 4, 1, 23, 59)),
+            ("c", "Anchored", dt.datetime(2025, 1, 1, 0, 0), dt.datetime(2025, 1, 2, 12, 0))]
+    calls = spark.createDataFrame(rows, "vessel_id string, status string, arrival_time timestamp, "
+                                        "departure_time timestamp")
+    result = shift_times(calls, -40)
+    before, after = result.bounds_before.first(), result.bounds_after.first()
+    delta = dt.timedelta(days=40)
+    assert all(after[i] == before[i] - delta for i in range(4))
+    shifted = {r.vessel_id: r for r in result.rows.collect()}
+    assert shifted["b"].arrival_time is None and shifted["a"].arrival_time.time() == dt.time(7, 30)
