@@ -83,3 +83,25 @@ def test_missing_ids_get_numbers_in_range(spark):
     got = impute.impute_fields(df, impute.PORT_CALL_RULES, ["arrival"]).first()
     assert 100000 <= int(got.vessel_id) <= 999999 and 9000000 <= got.imo_number <= 9999999
     assert got.imputed_fields == ["imo_number", "vessel_id"]
+
+
+def test_bad_messages_decode_to_nulls_and_mistyped_fields_alone(spark):
+    from quayside.sources.messages import decode_port_messages, decode_weather_messages
+
+    # Messages made up for the test: broken JSON, an empty value, a JSON null, mistyped numbers.
+    values = [("port_traffic", "{bad"), ("port_traffic", ""), ("port_traffic", "null"),
+              ("port_traffic", '{"vessel_id": 42, "imo_number": "3000001", "quay_number": 4.5, '
+                               '"pilot_required": true, "source": "x"}'),
+              ("weather_realtime", '{"temperature": 21, "humidity": 70.5, "condition": "Rain", '
+                                   '"timestamp": "2025-11-01T05:00"}')]
+    msgs = spark.createDataFrame([(t, 0, i, None, None, v) for i, (t, v) in enumerate(values)],
+                                 "topic string, msg_partition int, msg_offset bigint, msg_key binary, "
+                                 "msg_time timestamp, value string")
+    port = {r.msg_offset: r for r in decode_port_messages(msgs).collect()}
+    for offset in (0, 1, 2):
+        assert all(port[offset][f] is None for f in port[offset].__fields__[3:])
+    good = port[3]
+    assert good.vessel_id == "42" and good.imo_number is None and good.quay_number is None
+    assert good.pilot_required is True and "source" not in good.__fields__
+    weather = decode_weather_messages(msgs).first()
+    assert (weather.temperature, weather.humidity, weather.condition) == (21.0, None, "Rain")
