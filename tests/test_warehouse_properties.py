@@ -133,3 +133,25 @@ def test_seeded_violations_are_counted(spark):
     assert got[("fact_port_events", "foreign_key", "weather_key")] == 0
     assert got[("fact_port_events", "max_length", "traffic_type")] == 1
     assert sum(got.values()) == 11
+
+
+def test_insert_only_runs_equal_one_ordered_insert(spark, scratch):
+    from quayside.operators.sinks import insert_ignore
+    from quayside.schemas import ddl
+
+    # Staged rows made up for the test: vessel v1 appears on three run days, v2 on two, one null id.
+    rows = [("2025-01-01", "v1", "late"), ("2025-01-01", "v1", "early"), ("2025-01-02", "v1", "a"),
+            ("2025-01-02", "v2", "z"), ("2025-01-03", "v2", "b"), ("2025-01-03", None, "n"),
+            ("2025-01-03", "v3", "c")]
+    df = spark.createDataFrame(rows, "run_day string, vessel_id string, status string")
+    schema = ddl("vessel_id STRING, run_day STRING, status STRING")
+    stepwise = f"{scratch}/stepwise"
+    for day in ("2025-01-01", "2025-01-02", "2025-01-03"):
+        insert_ignore(spark, df.where(F.col("run_day") == day), stepwise, "vessel_id", schema, ["run_day", "status"])
+    once = f"{scratch}/once"
+    insert_ignore(spark, df, once, "vessel_id", schema, ["run_day", "status"])
+    def read(path):
+        return as_bag(spark.read.schema(schema).parquet(path).collect())
+
+    assert read(stepwise) == read(once) == as_bag([("v1", "2025-01-01", "early"), ("v2", "2025-01-02", "z"),
+                                                   ("v3", "2025-01-03", "c")])
