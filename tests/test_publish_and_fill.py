@@ -105,3 +105,28 @@ def test_bad_messages_decode_to_nulls_and_mistyped_fields_alone(spark):
     assert good.pilot_required is True and "source" not in good.__fields__
     weather = decode_weather_messages(msgs).first()
     assert (weather.temperature, weather.humidity, weather.condition) == (21.0, None, "Rain")
+
+
+def test_feed_defaults_on_made_up_payloads(spark):
+    # Payloads made up for the test.
+    bodies = [
+        (1, "weather_current", 200, '{"current": {"temperature_2m": 24.6, "relative_humidity_2m": 78.9}}'),
+        (2, "weather_current", 200, '{"current": {"temperature_2m": 20.0, "relative_humidity_2m": 60, '
+                                    '"weather_code": null}}'),
+        (3, "weather_current", 200, '{"current": {"temperature_2m": 20.0, "weather_code": 61}}'),
+        (4, "weather_current", 500, ""),
+        (5, "schedule", 200, '{"data": {"arrivals": [{"vesselImo": 0, "vesselName": "NONAME"}, 7, '
+                             '{"vesselImo": 9123456, "date": "2025-11-01T05:00:00Z"}, null]}}'),
+    ]
+    payloads = spark.createDataFrame(bodies, "payload_id bigint, feed string, http_status int, body string") \
+        .withColumn("fetched_at", F.to_timestamp(F.lit("2025-11-02 10:00:00")))
+    current = {r.payload_id: r for r in feeds.current_readings(payloads).collect()}
+    assert set(current) == {1, 2, 3}
+    assert (current[1].condition, current[1].humidity) == ("Sunny", 78)
+    assert current[2].condition == "Sunny" and current[3].condition == "Rain"
+    assert current[1].timestamp == "2025-11-02T10:00:00.000000Z" and current[1].source == "open-meteo-realtime"
+    calls = sorted(feeds.schedule_calls(payloads).collect(), key=lambda r: r.vessel_id)
+    assert [(r.vessel_id, r.imo_number, r.vessel_name) for r in calls] == [
+        ("9123456", 9123456, "Unknown"), ("NONAME", None, "NONAME")]
+    assert calls[1].arrival_time == "2025-11-02T10:00:00.000000Z" and calls[0].arrival_time == "2025-11-01T05:00:00Z"
+    assert all(r.status == "Scheduled Arrival" and r.departure_time is None for r in calls)
