@@ -1,0 +1,33 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rows (node, component) for every node of `links` (a, b); component is its smallest node.
+
+    Alternates two steps until nothing changes: tie every larger neighbour of a node to the
+    smallest one, then every smaller neighbour. The number of rounds grows with the logarithm of
+    the longest chain. Nodes are integers; null ends and self-links are ignored. Each round is cut
+    off with a reliable checkpoint, so a lost executor costs one round at most.
+    """
+    edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(least).distinct())
+        edges = small.checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
