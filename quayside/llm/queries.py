@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import quality, sentences, simhash, warc
+from quayside.llm import lines, packing, quality, sentences, simhash, topk, warc
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 
@@ -38,3 +38,22 @@ def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    rows = topk.integer_terms(read_table(spark, folder, "embeddings"))
+    found = topk.top_matches(rows.where("id % 50 = 0"), rows, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the runs of lines that an earlier document holds."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, folder, "documents"), removed_col="removed_lines")
+    return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
