@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import lines, packing, quality, sentences, simhash, topk, warc
+from quayside.llm import brown, lines, packing, quality, sentences, simhash, topk, toxicity, warc
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 
@@ -57,3 +57,18 @@ def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a fifth of the labels is held out to measure it."""
+    held_out = toxicity.fold("doc_id", 5) == 0
+    scored = toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_class_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a class model learned from nine tenths of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = toxicity.fold("doc_id", 10) == 0
+    scored = brown.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
