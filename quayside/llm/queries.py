@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import brown, lines, packing, quality, sentences, simhash, topk, toxicity, warc
+from quayside.llm import brown, lines, packing, personal, quality, sentences, simhash, topk, toxicity, warc
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 
@@ -72,3 +72,14 @@ def run_class_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = toxicity.fold("doc_id", 10) == 0
     scored = brown.score_texts(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts by kind, and where each span lies."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+    kind = lambda s: F.element_at(F.array(*map(F.lit, personal.KINDS)), s["kind"] + 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])), ",")
+    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint")
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)),
+                        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
