@@ -96,4 +96,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """`docs` without the rows whose group holds a smaller id; all rows of the smallest id stay."""
     groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti")
+    return docs.join(later.hint("shuffle_hash"), id_col, "left_anti")
