@@ -11,7 +11,7 @@ import numpy as np
 from quayside.llm.texts import Memo
 
 #: Distinct words a worker remembers; beyond that it starts anew, which changes no result.
-MEMORY = 400_000
+MEMORY = 800_000
 _loaded: dict = {}
 
 
@@ -88,10 +88,7 @@ class WordEncoder:
             ranks[k] = len(ranks)
         for token in sorted(rest, key=rest.__getitem__):
             ranks[key(token)] = len(ranks)
-        self.ids = np.full(len(ranks), -1, np.int64)
-        for i, token in tokens:
-            if (k := key(token)) in ranks:
-                self.ids[ranks[k]] = i
+        self.ids = {ranks[k]: i.to_bytes(4, "little") for i, token in tokens if (k := key(token)) in ranks}
         self.merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.words = Memo(self._encode_word, MEMORY)
 
@@ -111,8 +108,9 @@ class WordEncoder:
     def _encode_word(self, raw: bytes) -> bytes:
         word = raw.decode()
         if self.PLAIN.fullmatch(word):
-            made = self.ids[[i for part in self.PARTS.findall(word.lower()) for i in self.merge(part.encode() + b"\xff")]]
-            return made.astype("<u4").tobytes()
+            word = word.lower()
+            parts = [word] if word.isalpha() else self.PARTS.findall(word)
+            return b"".join([self.ids[i] for part in parts for i in self.merge(part.encode() + b"\xff")])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
