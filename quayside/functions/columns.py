@@ -16,6 +16,10 @@ WET_SEASON = "Hivernage"
 DRY_SEASON = "Saison Seche"
 WET_MONTHS = (6, 10)
 
+# A date, then perhaps a time with seconds, a fraction and a zone.
+INSTANT = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?\s*(Z|UTC|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*$"
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,15 +34,16 @@ def parse_instant(c: Column | str) -> Column:
     """ISO instant text ('T' or space, optional seconds, fraction and zone) to a UTC timestamp.
 
     Text without a zone is read in the session zone, which the jobs pin to UTC. Anything that
-    does not parse (junk, 'NaT', empty text) becomes null.
+    does not parse (junk, 'NaT', empty text, a time or a year alone) becomes null.
     """
-    return F.try_to_timestamp(as_text(col(c)))
+    text = as_text(col(c))
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
 
 
 def to_double(c: Column | str) -> Column:
-    """Numeric text to double; NaN and non-numbers become null."""
-    d = as_text(col(c)).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Numeric text to double; NaN and non-numbers ('12d' too) become null."""
+    text = as_text(col(c))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_long(c: Column | str) -> Column:
@@ -135,9 +140,10 @@ def exact_mean(c: Column | str, places: int = 2) -> Column:
     """Mean of a numeric column computed in decimal and rounded half away from zero.
 
     Rounding the double mean would misplace values such as 22.745 that have no exact binary
-    form; the decimal average keeps them exact for inputs with up to six decimals.
+    form; the decimal average keeps them exact for inputs with up to six decimals. Values of
+    1e18 and more are left out.
     """
-    return F.round(F.avg(col(c).cast("decimal(24,6)")), places)
+    return F.round(F.avg(col(c).try_cast("decimal(24,6)")), places)
 
 
 def ordering_struct(columns: Sequence[str]) -> Column:

@@ -173,7 +173,7 @@ def fact_port_events(calls: DataFrame, vessels: DataFrame, terminals: DataFrame,
         F.col("terminal_key").cast("bigint"),
         F.col("weather_key").cast("bigint"),
         F.col("cargo_volume").cast("bigint"),
-        F.col("delay_minutes").cast("int"),
+        F.col("delay_minutes").try_cast("int"),
         F.col("operation_duration").cast("double").alias("operation_duration_hours"),
         F.btrim(F.lower("traffic_type"), F.lit(" ")).alias("traffic_type"),
         "status",

@@ -190,7 +190,7 @@ def run_ingest_file_drops(spark: SparkSession, folder: str, run_date: str = DEFA
     """Records of the dropped files landed as JSON lines; returns the records."""
     spark = prepare_session(spark)
     records = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
-    FL.land_drop_records(records, new_run_dir(spark, "drops"))
+    FL.land_drop_records(records, new_run_dir(spark, "drops"), run_date)
     return records
 
 
@@ -339,21 +339,18 @@ def run_impute_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
 def all_port_sources(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> list[DataFrame]:
     payloads = read_table(spark, folder, "feed_payloads")
     drops = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
-    port_drops = drops.where(F.col("source_file").contains("/port/") | F.col("source_file").startswith("drops/port"))
     return [
         read_table(spark, folder, "port_rows"),
         H.conform_history(read_table(spark, folder, "history_lines")),
         FD.schedule_calls(payloads),
         FD.port_call_feed(payloads),
-        port_drops,
+        FL.port_drops(drops),
     ]
 
 
 def all_weather_sources(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> list[DataFrame]:
     payloads = read_table(spark, folder, "feed_payloads")
     drops = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
-    weather_drops = drops.where(F.col("source_file").contains("/weather/")
-                                | F.col("source_file").startswith("drops/weather"))
     city = FD.city_readings(payloads).withColumn("timestamp", C.instant_text("timestamp"))
     return [
         read_table(spark, folder, "weather_rows"),
@@ -361,7 +358,7 @@ def all_weather_sources(spark: SparkSession, folder: str, run_date: str = DEFAUL
         FD.current_readings(payloads),
         city,
         M.decode_weather_messages(read_table(spark, folder, "topic_messages")),
-        weather_drops,
+        FL.weather_drops(drops),
     ]
 
 

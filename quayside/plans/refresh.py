@@ -215,7 +215,7 @@ def load_dimensions(spark: SparkSession, lake: Lake, calls: DataFrame, readings:
     }
     for name, df in builds.items():
         key, schema = W.DIMENSION_KEYS[name]
-        append_new(spark, df.coalesce(1) if name != "dim_vessel" else df, lake.table(name), [key], schema)
+        append_new(spark, df, lake.table(name), [key], schema)
 
 
 def touched_calls(calls: DataFrame, loaded_calls: DataFrame, loaded_readings: DataFrame) -> DataFrame:

@@ -214,7 +214,7 @@ def run_recompute_weather_days(spark: SparkSession, folder: str, cutoff: str = "
     run = R.Lake(new_run_dir(spark, "recompute-weather"))
     path = run.table("dim_weather")
     early = readings.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp"))
-    W.dim_weather(early).coalesce(1).write.parquet(path)
+    W.dim_weather(early).write.parquet(path)
     R.reload_weather_days(spark, readings, path, lo, hi)
     return read_stored(spark, path, S.DIM_WEATHER_SCHEMA)
 

@@ -60,10 +60,29 @@ def test_drop_folder_reads_like_the_table(spark, tables, scratch):
         "source_file", F.regexp_extract("source_file", r"(drops/.*)$", 1))
     expected = files.drop_records(read_table(spark, str(tables), "file_drops"), "2026-03-01")
     assert as_bag(got.collect()) == as_bag(expected.collect())
-    target = files.land_drop_records(got, scratch)
+    target = files.land_drop_records(got, scratch, "2026-03-01")
     landed = spark.read.json(target)
     assert landed.count() == got.count()
 
 
 def test_missing_drop_folder_reads_as_no_files(spark, scratch):
     assert files.read_drop_folder(spark, f"{scratch}/no-drops").count() == 0
+
+
+def test_csv_quotes_line_breaks_and_wide_rows(spark):
+    wide = ",".join(f"c{i}" for i in range(80))
+    body = f'vessel_name,vessel_name,{wide},vessel_id\r\n"SEA ""STAR""",x{"," * 81}7\r\n"TWO\nLINES",y{"," * 81}8\r\n\r\n"back\\",z{"," * 81}9\r\n'
+    rows = files.drop_records(spark.createDataFrame([("any/a.CSV", body)], "file_path string, body string"), "2026-03-01")
+    assert sorted((r.vessel_id, r.vessel_name) for r in rows.collect()) == [("7", 'SEA "STAR"'), ("8", "TWO\nLINES"), ("9", "back\\")]
+    assert files.port_drops(rows).count() == 3 and files.weather_drops(rows).count() == 0
+
+
+def test_a_rerun_replaces_the_whole_day_and_no_other(spark, scratch):
+    def land(names, day):
+        drops = spark.createDataFrame([(f"d/{n}.csv", "vessel_id\n1") for n in names], "file_path string, body string")
+        return spark.read.json(files.land_drop_records(files.drop_records(drops, day), scratch, day))
+
+    land(["a", "b"], "2026-03-01")
+    land(["c"], "2026-03-02")
+    left = land(["b"], "2026-03-01")
+    assert {(str(r.run_date), r.file) for r in left.collect()} == {("2026-03-01", "b"), ("2026-03-02", "c")}
