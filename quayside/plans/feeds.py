@@ -265,7 +265,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
                 .select(F.regexp_extract(F.col("_metadata.file_path"), r"msg_partition=(-?[0-9]+)", 1)
                         .cast("int").alias("msg_partition"), F.col("value").alias("line")))
     source = read_table(spark, folder, "topic_messages").where(
-        (F.col("topic") == M.PORT_TOPIC) & F.json_object_keys("value").isNotNull())
+        (F.col("topic") == M.PORT_TOPIC) & F.json_object_keys("value").isNotNull()).withColumn("value", M.one_line(F.col("value")))
     w_src = Window.partitionBy("msg_partition", "value").orderBy("msg_offset")
     w_arc = Window.partitionBy("msg_partition", "line").orderBy(F.lit(1))
     src = source.select("msg_partition", "msg_offset", "value", F.row_number().over(w_src).alias("k"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import uuid
 import posixpath
 from dataclasses import dataclass, field
 
@@ -249,21 +250,42 @@ def _on_days(zone: DataFrame, days: list | None, as_of: _dt.datetime) -> DataFra
     return zone.where(cond)
 
 
+def _record_run(spark: SparkSession, lake: Lake, run: str, as_of: _dt.datetime, finished: bool) -> None:
+    row = spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), as_of_column(as_of).alias("as_of"), F.lit(finished).alias("finished"))
+    row.write.mode("append").parquet(lake.table("refresh_runs"))
+
+
+def _unfinished_runs(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(run, as_of) of the refreshes that began and never ended, this one among them."""
+    runs = read_stored(spark, lake.table("refresh_runs"), S.ddl("run STRING, as_of TIMESTAMP, finished BOOLEAN"))
+    return runs.groupBy("run").agg(F.max("as_of").alias("as_of"), F.max("finished").alias("finished")).where("not finished").drop("finished")
+
+
 def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_rows: DataFrame | None,
                       lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR) -> dict:
     """Clean both feeds, load the four dimensions, then replace the facts of the touched days.
 
-    Returns the measured stage counts of both cleaning steps.
+    A refresh that was stopped left rows in the clean zone that no dimension or fact holds yet; the
+    next one loads them too, whatever its `as_of`. Returns the measured stage counts of both
+    cleaning steps.
     """
     as_of = fixed_as_of(as_of)
+    run = uuid.uuid4().hex
+    _record_run(spark, lake, run, as_of, finished=False)
     port_counts = clean_port_job(spark, port_rows, lake.clean_port, as_of)
     weather_counts = clean_weather_job(spark, weather_rows, lake.clean_weather, as_of)
 
     calls = read_clean_port(spark, lake)
     readings = read_clean_weather(spark, lake)
-    stamp = as_of_column(as_of)
-    loaded_calls = _on_days(calls, port_counts.days, as_of).where(F.col("ingestion_timestamp") == stamp)
-    loaded_readings = _on_days(readings, weather_counts.days, as_of).where(F.col("ingestion_timestamp") == stamp)
+    open_runs = _unfinished_runs(spark, lake)
+    pending = [row["run"] for row in open_runs.collect()]
+    if pending == [run]:
+        calls_to_load, readings_to_load = _on_days(calls, port_counts.days, as_of), _on_days(readings, weather_counts.days, as_of)
+    else:  # the days of a stopped run are not known, so its stamp is looked up in the whole zone
+        calls_to_load, readings_to_load = calls, readings
+    stamps = sized_broadcast(open_runs.select(F.col("as_of").alias("ingestion_timestamp")).distinct(), 10_000)
+    loaded_calls = calls_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*calls.columns)
+    loaded_readings = readings_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*readings.columns)
 
     load_dimensions(spark, lake, loaded_calls, loaded_readings, operator)
     star = read_star(spark, lake)
@@ -271,6 +293,8 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     facts = W.fact_port_events(batch, star.dim_vessel, star.dim_terminal, star.dim_weather, as_of)
     if not batch.isEmpty():
         replace_partitions(facts, lake.table("fact_port_events"), "date_key")
+    for each in pending:
+        _record_run(spark, lake, each, as_of, finished=True)
     return {"port": port_counts, "weather": weather_counts}
 
 
