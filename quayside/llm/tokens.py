@@ -37,7 +37,7 @@ class PieceEncoder:
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         self.separable = not any(re.search("[^▁]▁", p) for p in pieces)
         alone = [self.model.piece_to_id("▁")]  # a space at the end of a text
-        self.words = Memo(lambda word: np.array(self.model.encode(word) if word else alone, np.int32), MEMORY)
+        self.words = Memo(lambda word: np.array(self.model.encode(word) if word else alone, np.int32), MEMORY // 2)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without start or end ids."""
