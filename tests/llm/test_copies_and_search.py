@@ -94,6 +94,22 @@ def test_repeated_lines_match_brute_force(spark, seed):
     assert {r.doc_id: r.text for r in cleaned.collect()} == expected_lines(docs, 12)
 
 
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_repeated_lines_when_the_first_holder_has_only_a_part(spark, seed):
+    rng = random.Random(seed)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([1, 2, 4, 9])))
+    passages = [[line() for _ in range(14)] for _ in range(3)]
+
+    def part() -> list[str]:
+        start = rng.randrange(12)
+        return rng.choice(passages)[start:start + rng.randrange(1, 14)]
+
+    docs = {i: "\n".join(x for _ in range(3) for x in [line(), *part()][rng.randrange(2):]) or "x" for i in range(30)}
+    rows = [(i, t, "k", i) for i, t in docs.items()]
+    cleaned = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS), gram_words=6, run_words=12)
+    assert {r.doc_id: r.text for r in cleaned.collect()} == expected_lines(docs, 12)
+
+
 def test_repeated_lines_with_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(60))
     rows = [(1, long, "a", 1), (2, f"own\n{long}\nend", "b", 2), (3, None, "c", 3), (4, "", "d", 4), (1, long, "a", 1), (None, "x", None, None)]
