@@ -36,9 +36,9 @@ PORT_CALL_RULES = [
 ]
 
 
-def draw(rule: Rule, keys: list[str], seed: int) -> Column:
-    """A repeatable value for one column of one row."""
-    h = F.xxhash64(F.lit(seed), F.lit(rule.column), *[F.col(k).cast("string") for k in keys])
+def draw(rule: Rule, row: Column, seed: int) -> Column:
+    """A repeatable value for one column of the row with the hash `row`."""
+    h = F.xxhash64(F.lit(seed), F.lit(rule.column), row)
     if rule.choices:
         return F.element_at(F.array(*[F.lit(c) for c in rule.choices]),
                             (F.pmod(h, F.lit(len(rule.choices))) + 1).cast("int"))
@@ -49,15 +49,16 @@ def draw(rule: Rule, keys: list[str], seed: int) -> Column:
 
 
 def impute_fields(df: DataFrame, rules: list[Rule], keys: list[str], seed: int = 7) -> DataFrame:
-    """Fill nulls of the ruled columns; adds `imputed_fields`, the sorted names filled per row."""
-    filled = []
-    out = df
-    for rule in rules:
-        if rule.column not in df.columns:
-            continue
-        target_type = dict(df.dtypes)[rule.column]
-        out = out.withColumn(f"__was_null_{rule.column}", F.col(rule.column).isNull())
-        out = out.withColumn(rule.column, F.coalesce(F.col(rule.column), draw(rule, keys, seed).cast(target_type)))
-        filled.append(rule.column)
-    names = F.array_compact(F.array(*[F.when(F.col(f"__was_null_{c}"), F.lit(c)) for c in filled]))
-    return out.withColumn("imputed_fields", F.array_sort(names)).drop(*[f"__was_null_{c}" for c in filled])
+    """Fill nulls of the ruled columns; adds `imputed_fields`, the sorted names filled per row.
+
+    Rows that agree in all `keys`, with nulls in the same places, get the same values: name every
+    column that tells two rows apart.
+    """
+    types = dict(df.dtypes)
+    ruled = {rule.column: rule for rule in rules if rule.column in types}
+    # A null and where it stands count too, which a plain hash of the values would skip.
+    row = F.xxhash64(*[F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("")) for k in keys])
+    columns = [F.coalesce(F.col(c), draw(ruled[c], row, seed).cast(types[c])).alias(c) if c in ruled else F.col(c)
+               for c in df.columns]
+    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in sorted(ruled)]))
+    return df.select(*columns, names.alias("imputed_fields"))

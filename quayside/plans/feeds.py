@@ -65,7 +65,7 @@ def run_build_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots of every page, written as JSON documents with a manifest; returns the snapshots."""
     spark = prepare_session(spark)
     pages = read_table(spark, folder, "scraped_pages")
-    snaps = PG.build_snapshots(pages, PG.extract_sightings(pages))
+    snaps = PG.build_snapshots(pages)
     run = new_run_dir(spark, "snapshots")
     PG.write_snapshots(snaps, posixpath.join(run, "snapshots"))
     PG.write_manifest(snaps, posixpath.join(run, "manifest"))
@@ -75,7 +75,7 @@ def run_build_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def run_flatten_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     spark = prepare_session(spark)
     pages = read_table(spark, folder, "scraped_pages")
-    return PG.flatten_snapshots(PG.build_snapshots(pages, PG.extract_sightings(pages)))
+    return PG.flatten_snapshots(PG.build_snapshots(pages))
 
 
 def sighting_messages(sightings: DataFrame, port_zone: str = DEFAULT_PORT_ZONE) -> DataFrame:
@@ -260,7 +260,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = _replayed(spark, folder)
     run = new_run_dir(spark, "archive")
     out, ckpt = posixpath.join(run, "archive"), posixpath.join(run, "_checkpoint")
-    L.archive_messages(spark, out, ckpt, path=topic).awaitTermination()
+    L.archive_messages(spark, out, ckpt, path=topic, files_per_batch=2).awaitTermination()
     archived = (spark.read.option("recursiveFileLookup", "false").text(out + "/batch=*/msg_partition=*")
                 .select(F.regexp_extract(F.col("_metadata.file_path"), r"msg_partition=(-?[0-9]+)", 1)
                         .cast("int").alias("msg_partition"), F.col("value").alias("line")))
@@ -330,7 +330,7 @@ def run_impute_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Typed landed port rows with absent fields filled from seeded ranges and lists."""
     spark = prepare_session(spark)
     typed = type_port_rows(read_table(spark, folder, "port_rows"))
-    return impute.impute_fields(typed, impute.PORT_CALL_RULES, keys=["vessel_id", "arrival_time", "departure_time", "status"])
+    return impute.impute_fields(typed, impute.PORT_CALL_RULES, keys=typed.columns)
 
 
 # Cleaning over every feed
