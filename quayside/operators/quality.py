@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.analytics import Star
@@ -36,73 +36,46 @@ NOT_NULL = [("dim_date", "full_date")]
 FOREIGN_KEYS = [("date_key", "dim_date"), ("vessel_key", "dim_vessel"),
                 ("terminal_key", "dim_terminal"), ("weather_key", "dim_weather")]
 
-RESULT = "table_name string, rule string, column_name string, violations bigint"
-
 
 def _tables(star: Star) -> dict[str, DataFrame]:
     return {"dim_date": star.dim_date, "dim_vessel": star.dim_vessel, "dim_terminal": star.dim_terminal,
             "dim_weather": star.dim_weather, "fact_port_events": star.fact}
 
 
-def _row(table: str, rule: str, column: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.lit(column).alias("column_name"),
-                             F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
+def _counts(df: DataFrame, rules: list[tuple[str, str, str, Column]]) -> DataFrame:
+    """One row per (table, rule, column, violations), all counted in one pass over `df`."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                     F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"))
+            for table, rule, column, violations in rules]
+    return df.agg(F.array(*rows).alias("rules")).select(F.inline("rules"))
 
 
-def _repeated_rows(df: DataFrame, column: str, null_counts: bool) -> DataFrame:
-    """Rows whose value occurs twice or more (plus rows with a null value when asked)."""
+def _repeated(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+    """Rows whose value occurs twice or more; in a primary key rows without a value count too."""
     per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    bad = F.col("n") > 1
-    if null_counts:
-        bad = bad | F.col(column).isNull()
-    else:
-        bad = bad & F.col(column).isNotNull()
-    return per_value.agg(F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("violations"))
+    missing = F.col(column).isNull()
+    bad = (F.col("n") > 1) | missing if rule == "primary_key" else (F.col("n") > 1) & ~missing
+    return _counts(per_value, [(table, rule, column, F.sum(F.when(bad, F.col("n"))))])
 
 
 def check_constraints(star: Star) -> DataFrame:
-    """One row per rule with the number of offending rows."""
-    t = _tables(star)
-    parts: list[DataFrame] = []
-    for table, column in PRIMARY_KEYS:
-        parts.append(_row(table, "primary_key", column, _repeated_rows(t[table], column, True)))
-    for table, column in UNIQUE_KEYS:
-        parts.append(_row(table, "unique", column, _repeated_rows(t[table], column, False)))
-    for table, column in NOT_NULL:
-        parts.append(_row(table, "not_null", column,
-                          t[table].agg(F.count_if(F.col(column).isNull()).alias("violations"))))
-    parts.extend(_fact_checks(t))
-    for table, column, limit in MAX_LENGTHS:
+    """One row per rule with the number of offending rows; the fact is read once."""
+    tables = _tables(star)
+    parts = [_repeated(tables[table], table, rule, column)
+             for rule, keys in (("primary_key", PRIMARY_KEYS), ("unique", UNIQUE_KEYS)) for table, column in keys]
+    for table, df in tables.items():
+        rules = [(t, "not_null", c, F.count_if(F.col(c).isNull())) for t, c in NOT_NULL if t == table]
+        rules += [(t, "max_length", c, F.count_if(F.char_length(c) > limit)) for t, c, limit in MAX_LENGTHS if t == table]
         if table == "fact_port_events":
-            continue
-        parts.append(_row(table, "max_length", column,
-                          t[table].agg(F.count_if(F.char_length(column) > limit).alias("violations"))))
+            for column, dim in FOREIGN_KEYS:
+                known = tables[dim].select(F.col(column).alias(f"known_{column}")).distinct()
+                df = df.join(known, df[column] == known[f"known_{column}"], "left")
+                orphan = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
+                rules.append((table, "foreign_key", column, F.count_if(orphan)))
+        parts.append(_counts(df, rules))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _fact_checks(t: dict[str, DataFrame]) -> list[DataFrame]:
-    """Foreign keys and text lengths of the fact in one pass over it.
-
-    Each dimension's distinct keys are joined on with a marker column; a fact row whose key is
-    set but finds no marker is an orphan. All counts come from one aggregate.
-    """
-    fact = t["fact_port_events"]
-    for column, dim in FOREIGN_KEYS:
-        keys = t[dim].select(F.col(column).alias(f"__k_{column}")).distinct().withColumn(f"__in_{column}", F.lit(True))
-        fact = fact.join(keys, fact[column] == keys[f"__k_{column}"], "left")
-    counts = [F.count_if(F.col(column).isNotNull() & F.col(f"__in_{column}").isNull()).alias(f"fk_{column}")
-              for column, _ in FOREIGN_KEYS]
-    lengths = [(column, limit) for table, column, limit in MAX_LENGTHS if table == "fact_port_events"]
-    counts += [F.count_if(F.char_length(column) > limit).alias(f"len_{column}") for column, limit in lengths]
-    totals = fact.agg(*counts)
-    rows = [_row("fact_port_events", "foreign_key", column, totals.select(F.col(f"fk_{column}").alias("violations")))
-            for column, _ in FOREIGN_KEYS]
-    rows += [_row("fact_port_events", "max_length", column, totals.select(F.col(f"len_{column}").alias("violations")))
-             for column, _ in lengths]
-    return rows
-
-
 def vessel_name_conflicts(calls: DataFrame) -> DataFrame:
     """IMO numbers seen under two or more exact names, with the sorted names and call count."""
     named = calls.where(F.col("imo_number").isNotNull() & F.col("vessel_name").isNotNull())

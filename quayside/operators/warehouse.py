@@ -142,35 +142,32 @@ def event_id(columns: list[str] = PORT_KEY) -> F.Column:
     return F.md5(C.text_fields_key(parts))
 
 
-def fact_port_events(calls: DataFrame, vessels: DataFrame, terminals: DataFrame,
-                     weather: DataFrame, as_of: object = None, check_sizes: bool = True) -> DataFrame:
+def fact_port_events(calls: DataFrame, weather: DataFrame, as_of: object = None,
+                     check_sizes: bool = True) -> DataFrame:
     """One fact per clean call with its four keys, measures, normalised traffic type and status.
 
-    Keys come from left joins, so an unmatched or null natural key leaves a null key. The
-    terminal and weather dimensions are day- or name-grained and join by broadcast after a size
-    check (`check_sizes`, one bounded read of each stored dimension); the vessel dimension grows
-    with the fleet and is left to Spark's size-based choice, as are all three when the
-    dimensions are not stored yet and counting them would recompute them.
+    Every call's vessel and terminal is a member of its dimension, and keys are hashes of the
+    natural key, so both are computed in place. Only weather, which a day may lack, is looked up:
+    by broadcast after a size check (`check_sizes`, one bounded read of the stored dimension), else
+    as Spark chooses, because counting a dimension that is not stored would recompute it.
     """
     ev = C.event_date()
     base = calls.select(
         event_id().alias("event_id"),
         ev.alias("event_date"),
         C.date_key(ev).alias("date_key"),
-        "imo_number", "terminal",
+        F.when(F.col("imo_number").isNotNull(), C.hash_key("imo_number")).alias("vessel_key"),
+        F.when(F.col("terminal").isNotNull(), C.hash_key("terminal")).alias("terminal_key"),
         "cargo_volume", "delay_minutes", "operation_duration",
         "traffic_type", "status",
     )
-    with_vessel = lookup(base, vessels.select("imo_number", "vessel_key"), "imo_number", "imo_number")
-    with_terminal = lookup(with_vessel, terminals.select("terminal_name", "terminal_key"),
-                           "terminal", "terminal_name", max_rows=MAX_TERMINALS if check_sizes else None)
-    with_weather = lookup(with_terminal, weather.select("date", "weather_key"),
+    with_weather = lookup(base, weather.select("date", "weather_key"),
                           "event_date", "date", max_rows=MAX_CALENDAR_DAYS if check_sizes else None)
     return with_weather.select(
         "event_id",
         F.col("date_key").cast("int"),
-        F.col("vessel_key").cast("bigint"),
-        F.col("terminal_key").cast("bigint"),
+        "vessel_key",
+        "terminal_key",
         F.col("weather_key").cast("bigint"),
         F.col("cargo_volume").cast("bigint"),
         F.col("delay_minutes").try_cast("int"),

@@ -288,9 +288,9 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     loaded_readings = readings_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*readings.columns)
 
     load_dimensions(spark, lake, loaded_calls, loaded_readings, operator)
-    star = read_star(spark, lake)
+    weather = read_star(spark, lake).dim_weather
     batch = touched_calls(calls, loaded_calls, loaded_readings)
-    facts = W.fact_port_events(batch, star.dim_vessel, star.dim_terminal, star.dim_weather, as_of)
+    facts = W.fact_port_events(batch, weather, as_of)
     if not batch.isEmpty():
         replace_partitions(facts, lake.table("fact_port_events"), "date_key")
     for each in pending:
@@ -307,7 +307,7 @@ def lazy_star(port_rows: DataFrame, weather_rows: DataFrame, as_of: object = Non
     vessels = W.dim_vessel(calls)
     terminals = W.dim_terminal(calls, operator)
     weather = W.dim_weather(readings)
-    fact = W.fact_port_events(calls, vessels, terminals, weather, as_of, check_sizes=False)
+    fact = W.fact_port_events(calls, weather, as_of, check_sizes=False)
     return Star(W.dim_date(calls), vessels, terminals, weather, fact, stored=False)
 
 

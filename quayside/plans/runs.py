@@ -198,8 +198,7 @@ def run_replace_fact_days(spark: SparkSession, folder: str, lo: str = "2025-11-0
     chosen = ev.between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi)))
     if include_null:
         chosen = chosen | ev.isNull()
-    batch = W.fact_port_events(calls.where(chosen), stored_star.dim_vessel, stored_star.dim_terminal,
-                               stored_star.dim_weather, R.fixed_as_of(second))
+    batch = W.fact_port_events(calls.where(chosen), stored_star.dim_weather, R.fixed_as_of(second))
     from quayside.operators.sinks import replace_partitions
 
     replace_partitions(batch, target, "date_key")

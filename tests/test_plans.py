@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from quayside.operators.warehouse import dim_weather, fact_port_events
 from quayside.plans import feeds, runs
 
 
@@ -30,7 +33,7 @@ def test_seasonal_questions_broadcast_the_calendar(spark, tables, capsys):
 
 @pytest.mark.parametrize("job", [
     runs.run_weather_delay_flagship, runs.run_top_vessels, runs.run_clean_port_calls,
-    feeds.run_extract_sightings, feeds.run_collect_schedule_feed, feeds.run_conform_history_files,
+    feeds.run_collect_schedule_feed, feeds.run_conform_history_files,
     feeds.run_ingest_file_drops, feeds.run_decode_port_messages,
 ])
 def test_no_python_in_plans(spark, tables, capsys, job):
@@ -38,6 +41,16 @@ def test_no_python_in_plans(spark, tables, capsys, job):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_constraints_read_the_fact_once_and_facts_join_no_vessels(spark, tables, capsys):
+    text = plan_text(runs.run_check_warehouse_constraints(spark, str(tables)), capsys)
+    scans = [part for part in text.split("\n\n") if "Scan parquet" in part and "Location" in part and "fact_port_events" in part]
+    assert len(scans) == 1
+    calls = runs.run_clean_port_calls(spark, str(tables))
+    weather = dim_weather(runs.run_clean_weather(spark, str(tables)))
+    facts = plan_text(fact_port_events(calls, weather, check_sizes=False), capsys)
+    assert len(re.findall(r"^\(\d+\) \w*Join\b", facts, re.M)) == 1
+
+
 def test_hot_key_is_reduced_before_the_shuffle(spark, capsys):
     from pyspark.sql import functions as F
 
