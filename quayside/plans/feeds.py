@@ -26,7 +26,7 @@ from quayside.sources import files as FL
 from quayside.sources import history as H
 from quayside.sources import messages as M
 from quayside.sources import pages as PG
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_available, read_table
 from quayside.streaming import landing as L
 
 DEFAULT_RUN_DATE = "2026-03-01"
@@ -362,20 +362,52 @@ def all_weather_sources(spark: SparkSession, folder: str, run_date: str = DEFAUL
     ]
 
 
+RAW_LAYOUTS = {
+    "port": (S.RAW_PORT_SCHEMA, S.PORT_MESSAGE_SCHEMA),
+    "weather": (S.RAW_WEATHER_SCHEMA, S.WEATHER_MESSAGE_SCHEMA),
+}
+
+
+def aligned_union(frames: list[DataFrame], feed: str) -> DataFrame | None:
+    """Sources of one feed ('port' or 'weather') under the names of its landed rows; None without any."""
+    align = {"port": _port_raw_frame, "weather": _weather_raw_frame}[feed]
+    return reduce(DataFrame.unionByName, map(align, frames)) if frames else None
+
+
+def raw_zone_sources(spark: SparkSession, raw: str, feed: str) -> list[DataFrame]:
+    """What lies in the raw zone of a feed: snapshots as JSON lines, and rows landed by its stream.
+
+    They are looked for in `<raw>/historical/<feed>` and `<raw>/realtime/<feed>`; either may be absent.
+    """
+    snapshot, message = RAW_LAYOUTS[feed]
+    found = []
+    for zone, kind, schema in (("historical", "json", snapshot), ("realtime", "parquet", message)):
+        rows = read_available(spark, [(kind, posixpath.join(raw, zone, feed))], schema)
+        if rows is not None:
+            found.append(rows.withColumn("src_file", F.lit(f"raw/{zone}/{feed}")))
+    return found
+
+
+def refresh_from(spark: SparkSession, lake: R.Lake, landing: str | None = None, raw: str | None = None,
+                 as_of: object = None) -> dict[str, R.StageCounts]:
+    """Refresh the warehouse from every feed of a landing folder, from a raw zone, or from both."""
+    port = all_port_sources(spark, landing) if landing else []
+    weather = all_weather_sources(spark, landing) if landing else []
+    if raw:
+        port += raw_zone_sources(spark, raw, "port")
+        weather += raw_zone_sources(spark, raw, "weather")
+    return R.refresh_warehouse(spark, aligned_union(port, "port"), aligned_union(weather, "weather"), lake, as_of)
+
+
 def run_clean_all_port_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
     spark = prepare_session(spark)
-    frames = [_port_raw_frame(f) for f in all_port_sources(spark, folder)]
-    union = reduce(DataFrame.unionByName, frames)
     lake = R.Lake(new_run_dir(spark, "clean-all-port"))
-    R.clean_port_job(spark, union, lake.clean_port, as_of)
+    R.clean_port_job(spark, aligned_union(all_port_sources(spark, folder), "port"), lake.clean_port, as_of)
     return R.read_clean_port(spark, lake)
 
 
 def run_clean_all_weather_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:
     spark = prepare_session(spark)
-    frames = [_weather_raw_frame(f) for f in all_weather_sources(spark, folder)]
-    union = reduce(DataFrame.unionByName, frames)
     lake = R.Lake(new_run_dir(spark, "clean-all-weather"))
-    R.clean_weather_job(spark, union, lake.clean_weather, as_of)
+    R.clean_weather_job(spark, aligned_union(all_weather_sources(spark, folder), "weather"), lake.clean_weather, as_of)
     return R.read_clean_weather(spark, lake)
-

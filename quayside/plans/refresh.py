@@ -180,14 +180,14 @@ def clean_port_job(spark: SparkSession, rows: DataFrame | None, zone: str, as_of
     """
     as_of = fixed_as_of(as_of)
     if rows is None:
-        return StageCounts("port")
+        return StageCounts("port", days=[])
     return _clean_job(spark, "port", rows, clean_port_calls, zone, S.PORT_KEY, S.CLEAN_PORT_SCHEMA, as_of)
 
 
 def clean_weather_job(spark: SparkSession, rows: DataFrame | None, zone: str, as_of: object = None) -> StageCounts:
     as_of = fixed_as_of(as_of)
     if rows is None:
-        return StageCounts("weather")
+        return StageCounts("weather", days=[])
     return _clean_job(spark, "weather", rows, clean_weather, zone, S.WEATHER_KEY, S.CLEAN_WEATHER_SCHEMA, as_of)
 
 
@@ -267,8 +267,10 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
 
     A refresh that was stopped left rows in the clean zone that no dimension or fact holds yet; the
     next one loads them too, whatever its `as_of`. Returns the measured stage counts of both
-    cleaning steps.
+    cleaning steps. Without any input nothing is written.
     """
+    if port_rows is None and weather_rows is None:
+        return {"port": StageCounts("port"), "weather": StageCounts("weather")}
     as_of = fixed_as_of(as_of)
     run = uuid.uuid4().hex
     _record_run(spark, lake, run, as_of, finished=False)
