@@ -2,6 +2,7 @@
 
     python -m quayside refresh --landing /landing --lake hdfs:///lake/harbour --as-of 2026-03-01
     python -m quayside refresh --raw hdfs:///lake/raw --lake hdfs:///lake/harbour
+    python -m quayside reset --lake hdfs:///lake/harbour [--table dim_weather]
     python -m quayside land port --broker broker:9092 --raw hdfs:///lake/raw [--drain]
     python -m quayside run delay_by_weather --landing /landing [--limit 50]
     python -m quayside list
@@ -13,7 +14,7 @@ import argparse
 import json
 import posixpath
 
-from quayside.plans import feeds, refresh, runs
+from quayside.plans import feeds, harbour, refresh, runs
 from quayside.session import build_session
 from quayside.streaming import landing
 
@@ -21,7 +22,7 @@ from quayside.streaming import landing
 def jobs() -> dict:
     """Every runnable job by name: `run_<name>(spark, folder)` in the job modules."""
     found = {}
-    for module in (runs, feeds):
+    for module in (runs, feeds, harbour):
         for attr in dir(module):
             if attr.startswith("run_"):
                 found[attr[4:]] = getattr(module, attr)
@@ -36,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--raw", help="raw zone: historical/<feed> as JSON lines, realtime/<feed> as the streams land it")
     r.add_argument("--lake", required=True, help="lake root on shared storage")
     r.add_argument("--as-of", default=None, help="load time (ISO); now when omitted")
+    e = sub.add_parser("reset", help="empty the star's tables; the next refresh fills them again")
+    e.add_argument("--lake", required=True, help="lake root on shared storage")
+    e.add_argument("--table", action="append", help="table to empty (repeatable); all when omitted")
     t = sub.add_parser("land", help="land a live topic in the raw zone")
     t.add_argument("feed", choices=["port", "weather"])
     t.add_argument("--broker", required=True, help="bootstrap servers")
@@ -58,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         counts = feeds.refresh_from(spark, refresh.Lake(args.lake), args.landing, args.raw, args.as_of)
         print(json.dumps({feed: c.counts for feed, c in counts.items()}))
         return 0
+    if args.command == "reset":
+        refresh.reset_warehouse(spark, refresh.Lake(args.lake), args.table).show(truncate=False)
+        return 0
     if args.command == "land":
         land = {"port": landing.land_port_topic, "weather": landing.land_weather_topic}[args.feed]
         land(spark, posixpath.join(args.raw, "realtime", args.feed), posixpath.join(args.raw, "_checkpoints", args.feed),

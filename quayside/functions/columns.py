@@ -18,6 +18,8 @@ WET_MONTHS = (6, 10)
 
 # A date, then perhaps a time with seconds, a fraction and a zone.
 INSTANT = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?\s*(Z|UTC|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*$"
+# Hours and minutes followed by a zone, which Spark reads only with seconds between them.
+MINUTES_AND_ZONE = r"([T ][0-9]{1,2}:[0-9]{2})(\s*(Z|UTC|[+-][0-9:]+)\s*)$"
 NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -37,7 +39,7 @@ def parse_instant(c: Column | str) -> Column:
     does not parse (junk, 'NaT', empty text, a time or a year alone) becomes null.
     """
     text = as_text(col(c))
-    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(F.regexp_replace(text, MINUTES_AND_ZONE, "$1:00$2")))
 
 
 def to_double(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from quayside import schemas as S
 from quayside.functions import columns as C
 from quayside.operators import impute
 from quayside.operators.cleaning import type_port_rows
-from quayside.operators.sinks import ISO_MICROS, export_csv_jsonl, insert_ignore
+from quayside.operators.sinks import ISO_MICROS, export_csv_jsonl, insert_ignore, read_stored
 from quayside.plans import refresh as R
 from quayside.plans.runs import DEFAULT_AS_OF, clean_calls, prepare_session
 from quayside.session import new_run_dir
@@ -26,7 +26,7 @@ from quayside.sources import files as FL
 from quayside.sources import history as H
 from quayside.sources import messages as M
 from quayside.sources import pages as PG
-from quayside.sources.tables import read_available, read_table
+from quayside.sources.tables import INPUT_SCHEMAS, read_available, read_table, table_path
 from quayside.streaming import landing as L
 
 DEFAULT_RUN_DATE = "2026-03-01"
@@ -205,7 +205,7 @@ def run_decode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.decode_weather_messages(read_table(prepare_session(spark), folder, "topic_messages"))
 
 
-def _replayed(spark: SparkSession, folder: str, files: int = 8) -> str:
+def replayed_topic(spark: SparkSession, folder: str, files: int = 8) -> str:
     topic_dir = posixpath.join(new_run_dir(spark, "file-topic"), "messages")
     L.replay_topic(read_table(spark, folder, "topic_messages"), topic_dir, files)
     return topic_dir
@@ -214,7 +214,7 @@ def _replayed(spark: SparkSession, folder: str, files: int = 8) -> str:
 def run_land_port_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the port topic into the raw realtime zone; returns the landed rows."""
     spark = prepare_session(spark)
-    topic = _replayed(spark, folder)
+    topic = replayed_topic(spark, folder)
     run = new_run_dir(spark, "land-port")
     out, ckpt = posixpath.join(run, "port"), posixpath.join(run, "_checkpoint")
     L.land_port_topic(spark, out, ckpt, path=topic, files_per_batch=2).awaitTermination()
@@ -223,7 +223,7 @@ def run_land_port_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_land_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     spark = prepare_session(spark)
-    topic = _replayed(spark, folder)
+    topic = replayed_topic(spark, folder)
     run = new_run_dir(spark, "land-weather")
     out, ckpt = posixpath.join(run, "weather"), posixpath.join(run, "_checkpoint")
     L.land_weather_topic(spark, out, ckpt, path=topic, files_per_batch=2).awaitTermination()
@@ -240,7 +240,7 @@ def run_restart_port_stream(spark: SparkSession, folder: str, cut_batches: int =
     the second drains the rest from the same checkpoint and output folder.
     """
     spark = prepare_session(spark)
-    topic = _replayed(spark, folder)
+    topic = replayed_topic(spark, folder)
     run = new_run_dir(spark, "restart-port")
     out, ckpt = posixpath.join(run, "port"), posixpath.join(run, "_checkpoint")
     first = L.land_port_topic(spark, out, ckpt, path=topic, drain=False, files_per_batch=1, interval=interval)
@@ -257,7 +257,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     pairs with the k-th archived copy, which is exact for repeated values too.
     """
     spark = prepare_session(spark)
-    topic = _replayed(spark, folder)
+    topic = replayed_topic(spark, folder)
     run = new_run_dir(spark, "archive")
     out, ckpt = posixpath.join(run, "archive"), posixpath.join(run, "_checkpoint")
     L.archive_messages(spark, out, ckpt, path=topic, files_per_batch=2).awaitTermination()
@@ -336,28 +336,41 @@ def run_impute_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning over every feed
 
 
+def landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table, or an empty one if nothing of it has landed."""
+    return read_stored(spark, table_path(folder, name), INPUT_SCHEMAS[name])
+
+
 def all_port_sources(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> list[DataFrame]:
-    payloads = read_table(spark, folder, "feed_payloads")
-    drops = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
+    payloads = landed_table(spark, folder, "feed_payloads")
+    drops = FL.drop_records(landed_table(spark, folder, "file_drops"), run_date)
     return [
-        read_table(spark, folder, "port_rows"),
-        H.conform_history(read_table(spark, folder, "history_lines")),
+        landed_table(spark, folder, "port_rows"),
+        H.conform_history(landed_table(spark, folder, "history_lines")),
         FD.schedule_calls(payloads),
         FD.port_call_feed(payloads),
         FL.port_drops(drops),
     ]
 
 
+def live_port_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Port calls that came as topic messages or were seen on listing pages."""
+    return [
+        M.decode_port_messages(landed_table(spark, folder, "topic_messages")),
+        sighting_messages(PG.extract_sightings(landed_table(spark, folder, "scraped_pages"))),
+    ]
+
+
 def all_weather_sources(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> list[DataFrame]:
-    payloads = read_table(spark, folder, "feed_payloads")
-    drops = FL.drop_records(read_table(spark, folder, "file_drops"), run_date)
+    payloads = landed_table(spark, folder, "feed_payloads")
+    drops = FL.drop_records(landed_table(spark, folder, "file_drops"), run_date)
     city = FD.city_readings(payloads).withColumn("timestamp", C.instant_text("timestamp"))
     return [
-        read_table(spark, folder, "weather_rows"),
+        landed_table(spark, folder, "weather_rows"),
         FD.hourly_readings(payloads),
         FD.current_readings(payloads),
         city,
-        M.decode_weather_messages(read_table(spark, folder, "topic_messages")),
+        M.decode_weather_messages(landed_table(spark, folder, "topic_messages")),
         FL.weather_drops(drops),
     ]
 
@@ -390,13 +403,19 @@ def raw_zone_sources(spark: SparkSession, raw: str, feed: str) -> list[DataFrame
 
 def refresh_from(spark: SparkSession, lake: R.Lake, landing: str | None = None, raw: str | None = None,
                  as_of: object = None) -> dict[str, R.StageCounts]:
-    """Refresh the warehouse from every feed of a landing folder, from a raw zone, or from both."""
-    port = all_port_sources(spark, landing) if landing else []
+    """Refresh the warehouse from every feed of a landing folder, from a raw zone, or from both.
+
+    Missing and empty feeds add nothing; if no feed holds data, nothing is written.
+    """
+    port = all_port_sources(spark, landing) + live_port_sources(spark, landing) if landing else []
     weather = all_weather_sources(spark, landing) if landing else []
     if raw:
         port += raw_zone_sources(spark, raw, "port")
         weather += raw_zone_sources(spark, raw, "weather")
-    return R.refresh_warehouse(spark, aligned_union(port, "port"), aligned_union(weather, "weather"), lake, as_of)
+    port_rows, weather_rows = aligned_union(port, "port"), aligned_union(weather, "weather")
+    if all(rows is None or rows.isEmpty() for rows in (port_rows, weather_rows)):
+        port_rows = weather_rows = None
+    return R.refresh_warehouse(spark, port_rows, weather_rows, lake, as_of)
 
 
 def run_clean_all_port_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:

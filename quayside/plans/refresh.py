@@ -24,9 +24,10 @@ import contextlib
 import datetime as _dt
 import uuid
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas as S
@@ -250,25 +251,36 @@ def _on_days(zone: DataFrame, days: list | None, as_of: _dt.datetime) -> DataFra
     return zone.where(cond)
 
 
-def _record_run(spark: SparkSession, lake: Lake, run: str, as_of: _dt.datetime, finished: bool) -> None:
-    row = spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), as_of_column(as_of).alias("as_of"), F.lit(finished).alias("finished"))
-    row.write.mode("append").parquet(lake.table("refresh_runs"))
+RUN_SCHEMA = S.ddl("run STRING, as_of TIMESTAMP, finished BOOLEAN, landed_until STRING")
+
+
+def _record_run(spark: SparkSession, lake: Lake, run: str, as_of: _dt.datetime | None, finished: bool,
+                landed_until: str | None = None) -> None:
+    spark.createDataFrame([(run, None, finished, landed_until)], RUN_SCHEMA).coalesce(1).withColumn(
+        "as_of", F.lit(None).cast("timestamp") if as_of is None else as_of_column(as_of),
+    ).write.mode("append").parquet(lake.table("refresh_runs"))
 
 
 def _unfinished_runs(spark: SparkSession, lake: Lake) -> DataFrame:
-    """(run, as_of) of the refreshes that began and never ended, this one among them."""
-    runs = read_stored(spark, lake.table("refresh_runs"), S.ddl("run STRING, as_of TIMESTAMP, finished BOOLEAN"))
+    """(run, as_of) of the refreshes that began and never ended, this one among them.
+
+    A reset leaves such a run without `as_of`: everything in the clean zone is to be loaded again.
+    """
+    runs = read_stored(spark, lake.table("refresh_runs"), RUN_SCHEMA)
     return runs.groupBy("run").agg(F.max("as_of").alias("as_of"), F.max("finished").alias("finished")).where("not finished").drop("finished")
 
 
 def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_rows: DataFrame | None,
-                      lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR) -> dict:
+                      lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR,
+                      on_step: Callable[[str], None] | None = None, landed_until: str | None = None) -> dict:
     """Clean both feeds, load the four dimensions, then replace the facts of the touched days.
 
     A refresh that was stopped left rows in the clean zone that no dimension or fact holds yet; the
     next one loads them too, whatever its `as_of`. Returns the measured stage counts of both
-    cleaning steps. Without any input nothing is written.
+    cleaning steps. Without any input nothing is written. `on_step` is told each finished step:
+    'cleaned', 'dimensions' and 'facts prepared'. `landed_until` is kept with the finished run.
     """
+    on_step = on_step or (lambda step: None)
     if port_rows is None and weather_rows is None:
         return {"port": StageCounts("port"), "weather": StageCounts("weather")}
     as_of = fixed_as_of(as_of)
@@ -276,30 +288,62 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     _record_run(spark, lake, run, as_of, finished=False)
     port_counts = clean_port_job(spark, port_rows, lake.clean_port, as_of)
     weather_counts = clean_weather_job(spark, weather_rows, lake.clean_weather, as_of)
+    on_step("cleaned")
 
     calls = read_clean_port(spark, lake)
     readings = read_clean_weather(spark, lake)
     open_runs = _unfinished_runs(spark, lake)
-    pending = [row["run"] for row in open_runs.collect()]
+    found = open_runs.collect()
+    pending = [row["run"] for row in found]
     if pending == [run]:
         calls_to_load, readings_to_load = _on_days(calls, port_counts.days, as_of), _on_days(readings, weather_counts.days, as_of)
     else:  # the days of a stopped run are not known, so its stamp is looked up in the whole zone
         calls_to_load, readings_to_load = calls, readings
-    stamps = sized_broadcast(open_runs.select(F.col("as_of").alias("ingestion_timestamp")).distinct(), 10_000)
-    loaded_calls = calls_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*calls.columns)
-    loaded_readings = readings_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*readings.columns)
+    if any(row["as_of"] is None for row in found):
+        loaded_calls, loaded_readings = calls, readings
+    else:
+        stamps = sized_broadcast(open_runs.select(F.col("as_of").alias("ingestion_timestamp")).distinct(), 10_000)
+        loaded_calls = calls_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*calls.columns)
+        loaded_readings = readings_to_load.join(stamps, "ingestion_timestamp", "left_semi").select(*readings.columns)
 
     load_dimensions(spark, lake, loaded_calls, loaded_readings, operator)
+    on_step("dimensions")
     weather = read_star(spark, lake).dim_weather
     batch = touched_calls(calls, loaded_calls, loaded_readings)
     facts = W.fact_port_events(batch, weather, as_of)
+    on_step("facts prepared")
     if not batch.isEmpty():
         replace_partitions(facts, lake.table("fact_port_events"), "date_key")
     for each in pending:
-        _record_run(spark, lake, each, as_of, finished=True)
+        _record_run(spark, lake, each, as_of, finished=True, landed_until=landed_until)
     return {"port": port_counts, "weather": weather_counts}
 
 
+def landing_day(src_file: str = "src_file") -> Column:
+    """The first day, as yyyy-MM-dd text, that a landed file's path holds; empty without one."""
+    return F.coalesce(F.regexp_extract(src_file, r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0), F.lit(""))
+
+
+def refresh_new_landings(spark: SparkSession, port_rows: DataFrame, weather_rows: DataFrame, lake: Lake,
+                         as_of: object = None, before: str | None = None,
+                         on_step: Callable[[str], None] | None = None) -> dict:
+    """Refresh with only the rows that landed since the last finished run of this kind.
+
+    Rows that landed on the day `before` or later are left to the next run. Without `before` all
+    the rest is read; the next run then starts with the last landing day again, as more may have
+    landed on it, and skips what is stored.
+    """
+    runs = read_stored(spark, lake.table("refresh_runs"), RUN_SCHEMA).where("finished")
+    since = runs.agg(F.max("landed_until")).first()[0] or ""
+    fresh = [rows.where(landing_day() >= since) for rows in (port_rows, weather_rows)]
+    if before is None:
+        days = [rows.agg(F.max(landing_day())).first()[0] for rows in fresh]
+        until = max(day or since for day in days)
+    else:
+        fresh, until = [rows.where(landing_day() < before) for rows in fresh], max(before, since)
+    return refresh_warehouse(spark, *fresh, lake, as_of, on_step=on_step, landed_until=until)
+
+
 def lazy_star(port_rows: DataFrame, weather_rows: DataFrame, as_of: object = None,
               operator: str = W.DEFAULT_OPERATOR) -> Star:
     """The star built in memory from landed rows, as one lazy plan that writes nothing."""
@@ -331,7 +375,28 @@ def reload_weather_days(spark: SparkSession, readings: DataFrame, path: str, lo:
     return result
 
 
-def reset_tables(spark: SparkSession, lake: Lake, names: list[str] | None = None) -> None:
-    """Create the star tables empty (all of them, or the named ones), replacing what is stored."""
-    for name in names or list(S.STAR_SCHEMAS):
-        spark.createDataFrame([], S.STAR_SCHEMAS[name]).write.mode("overwrite").parquet(lake.table(name))
+def reset_warehouse(spark: SparkSession, lake: Lake, names: list[str] | None = None) -> DataFrame:
+    """Empty the star's tables (all, or the named ones) and create those that are missing.
+
+    Facts refer to every dimension, so emptying one empties them too. The next refresh fills the
+    tables again from the whole clean zone. Returns each table's rows before and after, and its
+    columns. An unknown name is an error, and nothing is emptied.
+    """
+    chosen = set(S.STAR_SCHEMAS if names is None else names)
+    if unknown := chosen - set(S.STAR_SCHEMAS):
+        raise ValueError(f"not a table of the star: {', '.join(sorted(unknown))}")
+    if chosen:
+        chosen.add("fact_port_events")
+        _record_run(spark, lake, uuid.uuid4().hex, None, finished=False)
+
+    def rows(name: str) -> int:
+        return read_stored(spark, lake.table(name), S.STAR_SCHEMAS[name]).count()
+
+    report = []
+    for name, schema in S.STAR_SCHEMAS.items():
+        before = rows(name)
+        if name in chosen or before == 0:
+            writer = spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (writer.partitionBy("date_key") if name == "fact_port_events" else writer).parquet(lake.table(name))
+        report.append((name, before, rows(name), sorted(schema.fieldNames())))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint, column_names array<string>")
