@@ -3,9 +3,9 @@
 Plain rules find each kind in its usual form, with checksums and limits. Wider generators propose
 further spans, overlapping ones too: numbers without a leading plus or with other separators,
 addresses with "(at)" and "(dot)". Boosted trees judge those by format and context. They learn from
-the proposals that fall on a span the rules have settled: of the same kind, of another kind, or one
-that failed its check. Everything runs in Spark's own expressions; only counts of feature cells,
-whose number is bounded, reach the driver.
+the proposals that fall on a span the rules have settled, of the same kind or of another one, and
+from those that fail the check of their own kind or hold a date. Everything runs in Spark's own
+expressions; only counts of feature cells, whose number is bounded, reach the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ WIDER = {
     "card": r"(?<![0-9])[0-9](?:[ .-]{0,2}[0-9]){11,18}+(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9](?:[ ().-]{0,3}[0-9]){6,14}+(?![0-9])",
 }
+#: Dates and times have as many digits as phone numbers.
+DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}([ ./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<start:int,kind:int,end:int,found:string,before:string,after:string>>"
 FEATURES = ("kind", "digits", "groups", "brackets", "hyphens", "dots", "checksum", "before", "after")
@@ -64,7 +66,7 @@ def _luhn(digits: Column) -> Column:
 
 
 def _holds(span: Column) -> Column:
-    """Whether a span in its usual form passes the check of its kind."""
+    """Whether a span passes the check of its kind."""
     digits = _digits(span["found"])
     n = F.char_length(digits)
     return (F.when(span["kind"] == 1, span["found"].rlike(f"^{PART}(?:\\.{PART}){{3}}$"))
@@ -87,10 +89,15 @@ def _features(span: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame, text: Column) -> DataFrame:
-    """Adds the settled (`base`), failed and proposed spans; texts without @, digit or "at" have none."""
+    """Adds the settled (`base`) and the proposed spans (`wider`); texts without @, digit or "at" have none."""
     may_hold = text.rlike(r"[0-9@]|[\[(]at[\])]")
     rows = docs.withColumns({"usual": F.when(may_hold, _all(text, USUAL)), "wider": F.when(may_hold, _all(text, WIDER))})
-    return rows.withColumns({"base": F.filter("usual", _holds), "failed": F.filter("usual", lambda s: ~_holds(s))})
+    return rows.withColumn("base", F.filter("usual", _holds))
+
+
+def _possible(proposal: Column) -> Column:
+    """Whether nothing in the proposal itself rules it out. A rule's failed match beside or across it says nothing."""
+    return _holds(proposal) & ((proposal["kind"] == 0) | ~proposal["found"].rlike(DATE))
 
 
 def _touches(spans: str, other: Column, also=lambda s: F.lit(True)) -> Column:
@@ -98,11 +105,16 @@ def _touches(spans: str, other: Column, also=lambda s: F.lit(True)) -> Column:
 
 
 def feature_cells(rows: DataFrame) -> DataFrame:
-    """How many settled proposals each combination of features has, and how many are right."""
-    each = rows.select("base", "failed", F.explode("wider").alias("s"))
+    """How many settled proposals each combination of features has, and how many are right.
+
+    A phone number after a plus counts once more without its country code, as it is written at home.
+    """
+    at_home = lambda s: s.withField("found", F.regexp_replace(s["found"], "^[0-9]+[ .-]*", "")).withField("before", F.lit(" "))
+    abroad = F.filter("wider", lambda s: (s["kind"] == 3) & (s["before"] == "+"))
+    each = rows.select("base", F.explode(F.concat("wider", F.filter(F.transform(abroad, at_home), _possible))).alias("s"))
     same = _touches("base", F.col("s"), lambda b: b["kind"] == F.col("s.kind"))
     inside_code = F.col("s.before").rlike(r"^\p{L}") | F.col("s.after").rlike(r"^\p{L}")
-    label = F.when(same, 1).when(_touches("base", F.col("s")) | _touches("failed", F.col("s")) | inside_code, 0)
+    label = F.when(same, 1).when(_touches("base", F.col("s")) | ~_possible(F.col("s")) | inside_code, 0)
     return (each.select(_features(F.col("s")).alias("cell"), label.alias("right")).where("right is not null")
             .groupBy("cell").agg(F.count("*").alias("n"), F.sum("right").alias("right")))
 
@@ -173,8 +185,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             s, x = proposal["s"], proposal["x"]
             score = reduce(lambda a, t: a + RATE * _tree_value(t, x), trees, F.lit(0.0))
             least = reduce(lambda c, k: c.when(s["kind"] == k, limits[k]), limits, F.when(F.lit(False), 0.0))
-            free = ~_touches("base", s) & ~_touches("failed", s)
-            return free & (x[7] < 2) & (x[8] < 2) & F.coalesce(score >= least - 1e-9, F.lit(False))
+            return _possible(s) & ~_touches("base", s) & (x[7] < 2) & (x[8] < 2) & F.coalesce(score >= least - 1e-9, F.lit(False))
 
         proposals = F.transform("wider", lambda s: F.struct(s.alias("s"), _features(s).alias("x")))
         added = F.transform(F.filter(proposals, accepted), lambda r: r["s"])

@@ -109,6 +109,20 @@ def test_personal_data_in_usual_form_is_found_exactly(spark):
     assert masked[4] == "call [PHONE] or +12 34" and masked[5] is None and masked[6] == ""
 
 
+def test_numbers_in_other_forms_are_added_and_masked(spark):
+    # Invented numbers; the first rows hold the usual forms, from which the others are learned.
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    usual = [f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} or +33 6 {' '.join(digits(2) for _ in range(4))} now, "
+             f"pay 4111 1111 1111 1111 not 4111-1111-1111-{1112 + i % 5} from 10.{i}.112.113 at 2024-01-{10 + i % 20} 10:30" for i in range(60)]
+    others = {"call (555) 123-4567 now": "call [PHONE] now", "call 06 12 34 56 78 now": "call [PHONE] now",
+              "pay 4111.1111.1111.1111 now": "pay [CARD] now", "pay 4111.1111.1111.1112 now": None,
+              "at 2024-01-15 10:30 or 15.01.2024 10:30": None, "in 2019 2020 2021": None}
+    docs = spark.createDataFrame(list(enumerate([*others, *usual])), "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in personal.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(len(others))] == [new or old for old, new in others.items()]
+
+
 def test_trees_learn_from_settled_proposals():
     cells = np.array([[3, 11, 4, 1, 1, 0, 0, 0, 0], [3, 16, 1, 0, 0, 0, 1, 0, 0]])
     trees, limits = personal.boost(cells, np.array([50.0, 40.0]), np.array([50.0, 0.0]), 0.98)
