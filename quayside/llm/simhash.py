@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.components import connected_components
 from quayside.llm.texts import text_rows
+from quayside.session import new_run_dir
 
 HALF = 31
 SEED = 42
@@ -71,6 +72,18 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return at_home.join(visitors, ["half", "anchor"]).where((F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b")
 
 
+def _components(rows: DataFrame, max_bits: int, id_col: str) -> DataFrame:
+    """Rows (fingerprint, component_id): the smallest id reachable from each fingerprint over linked ones."""
+    classes = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).checkpoint()
+    groups = connected_components(linked_fingerprints(classes, max_bits))
+    named = (groups.join(classes, groups["node"] == classes["fingerprint"])
+             .select("node", "component", "first_id"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = named.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    return (classes.join(linked, "fingerprint", "left")
+            .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, fingerprint, component_id): the smallest id reachable over linked fingerprints.
@@ -80,20 +93,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     Rows without an id get a component but never name one, unless none of their group has an id.
     """
     rows = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    classes = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).checkpoint()
-    groups = connected_components(linked_fingerprints(classes, max_bits))
-    named = (groups.join(classes, groups["node"] == classes["fingerprint"])
-             .select("node", "component", "first_id"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = named.join(smallest, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    of_class = (classes.join(linked, "fingerprint", "left")
-                .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return rows.join(of_class, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return rows.join(_components(rows, max_bits, id_col), "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without the rows whose group holds a smaller id; all rows of the smallest id stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(later.hint("shuffle_hash"), id_col, "left_anti")
+    """One row of each group of near-copies: that with the smallest id, or any one of those that share it.
+
+    Rows without an id come after all others, so one of them stays only if none of its group has an id.
+    """
+    # Written before use, so that every later read finds the same number on the same row.
+    path = new_run_dir(docs.sparkSession, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    doc_id = F.col("doc")[id_col]
+    order = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), "number")
+    rows = fingerprints(numbered.select(order.alias("order"), F.col("doc")[text_col].alias("text")), shingle_words, "order", "text").checkpoint()
+    kept = _components(rows, max_bits, "order").select("component_id.number").distinct()
+    return numbered.join(kept.hint("shuffle_hash"), "number", "left_semi").select(*(F.col("doc")[c].alias(c) for c in docs.columns))

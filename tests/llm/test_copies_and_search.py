@@ -61,10 +61,16 @@ def test_near_duplicates_keep_one_of_each_group_and_all_columns(spark):
     assert groups == {(5, 3), (3, 3), (9, 8), (8, 8), (1, 1), (None, 3)}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.row for r in kept.collect()) == [2, 4, 5, 5, 6]
+    assert sorted(r.row for r in kept.collect()) == [2, 4, 5]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    rows = [(i, text, "k", row) for row, (i, text) in enumerate([(None, "these rows have no id"), (7, "one id for two texts"), (7, "and this is the other")])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows * 3, DOCS).repartition(4))
+    assert sorted(r.row for r in kept.collect()) == [0, 1, 2]
+
+
 def expected_lines(docs: dict[int, str], least: int) -> dict[int, str]:
     """Every maximal run of lines equal to an earlier run of `least` words or more goes."""
     kept, earlier = {}, []
