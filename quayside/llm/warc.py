@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,8 +87,8 @@ def parse_record(data: bytes, at: int) -> tuple[dict | None, int, str]:
             "payload": None if kind == "revisit" else block}, end + len(END), ""
 
 
-def parse_member(data: bytes, at: int) -> tuple[dict | None, int, str]:
-    """The record in the compressed member at `at`, as `parse_record` gives it."""
+def parse_member(data: bytes, at: int) -> tuple[Iterator[dict] | None, int, str]:
+    """What `salvage` finds in the compressed member at `at`, where it ends, and why it holds no record."""
     inflate, parts, read = zlib.decompressobj(wbits=31), [], at
     try:
         while not inflate.eof:
@@ -97,25 +98,35 @@ def parse_member(data: bytes, at: int) -> tuple[dict | None, int, str]:
             read += 65536
     except zlib.error:
         return None, at, "broken member"
-    record, end, problem = parse_record(whole := b"".join(parts), 0)
-    if record and end != len(whole):
-        record, problem = None, "more than one record in a member"
-    return record, min(read, len(data)) - len(inflate.unused_data), problem
+    end = min(read, len(data)) - len(inflate.unused_data)
+    found = salvage(b"".join(parts))
+    first = []
+    for part in found:
+        first.append(part)
+        if "problem" not in part:
+            return chain(first, found), end, ""
+    return None, end, first[0]["problem"] if first else "no version line"
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """The records of an archive in order, and its unreadable stretches (with a `problem`).
 
     After a record that fails a check, reading goes on at the next compressed member or version
-    line that does hold a valid record; the bytes between are reported as one gap.
+    line that does hold a valid record; the bytes between are reported as one gap. All that a
+    compressed member holds, gaps too, has the offset and length of the member.
     """
     at, gap, why = 0, None, ""
     while at < len(data):
-        record, end, problem = (parse_member if data.startswith(MEMBER, at) else parse_record)(data, at)
-        if record:
+        if data.startswith(MEMBER, at):
+            found, end, problem = parse_member(data, at)
+        else:
+            record, end, problem = parse_record(data, at)
+            found = record and [record]
+        if found:
             if gap is not None:
                 yield {"offset": gap, "length": at - gap, "problem": why}
-            yield {"offset": at, "length": end - at, **record}
+            for part in found:
+                yield {**part, "offset": at, "length": end - at}
             at, gap = end, None
             continue
         if gap is None:
@@ -138,7 +149,8 @@ def read_archives(spark: SparkSession, folder: str, batch_bytes: int = 16 << 20)
                 rows, size = [], 0
                 for found in salvage(content):
                     rows.append({"path": path, **found})
-                    size += found["length"]
+                    # The payload, and about as much as the other fields take.
+                    size += len(found.get("payload") or b"") + 1000
                     if size >= batch_bytes:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
                         rows, size = [], 0
