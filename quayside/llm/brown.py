@@ -143,7 +143,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     A text's tokens are its words, A-Z lower-cased, and one end. base_score takes each token by its
     count alone; score is that of the class model, both with the same smoothing. An empty or null
-    text is an end. Ids are integers; rows that share one are scored together and return their mean.
+    text is an end. Ids are integers; rows that share one, or have none, are scored by their own texts.
     """
     counts = count_words(training, text_col).checkpoint()
     ends = training.count()
@@ -193,11 +193,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         return [pa.array(list(numbers), pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(starts, ids.take(pa.array(doc))),
                 pa.ListArray.from_arrays(starts, pa.array(n))]
 
-    key = F.coalesce(F.col(id_col).cast("bigint"), F.xxhash64(text_col))
+    # Only equal rows share a key; the hash of a null would be a number like any other.
+    key = F.struct(F.col(id_col).cast("bigint").alias("id"), F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)).alias("text"))
     keyed = docs.select(F.struct(key.alias("key"), F.col(id_col).alias("id")).alias("k"), F.col(text_col).alias("text"))
     sums = text_rows(keyed, local, "n_tokens bigint, n_known bigint, base_score double, score double", "k", "text").select(
         "k.key", "k.id", F.lit(1).alias("rows"), "n_tokens", "n_known", "base_score", "score")
-    holders = _batches(keyed.select("k.key", "text"), rare_words, "word string, keys array<bigint>, ns array<bigint>")
+    holders = _batches(keyed.select("k.key", "text"), rare_words, "word string, keys array<struct<id:bigint,text:bigint>>, ns array<bigint>")
     count = F.coalesce("n", F.lit(0))
     more = (holders.join(rare.hint("shuffle_hash"), "word", "left")
             .select(F.log10(count + LEAST).alias("part"), (count > 0).cast("bigint").alias("known"), F.explode(F.arrays_zip("keys", "ns")).alias("h"))

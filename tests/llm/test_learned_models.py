@@ -83,6 +83,14 @@ def test_class_model_counts_exactly_and_beats_single_words(spark):
     assert all(r.score > r.base_score for r in found if r.doc_id in range(50, 60))
 
 
+def test_class_model_scores_each_row_by_its_own_text(spark):
+    rows = [(42, "ka lu ka"), (None, None), (None, "ka"), (7, "ka"), (7, "lu unseen ka lu")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = brown.score_texts(docs, docs.where("doc_id = 42")).collect()
+    known = lambda text: sum(w in ("ka", "lu") for w in (text or "").split()) + 1
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in found) == sorted((i or 0, len((t or "").split()) + 1, known(t)) for i, t in rows)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 
