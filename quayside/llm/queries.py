@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import brown, lines, packing, personal, quality, sentences, simhash, topk, toxicity, warc
+from quayside.llm import bins, brown, lines, packing, personal, quality, sentences, simhash, topk, toxicity, warc, whitening
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 
@@ -83,3 +83,17 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)),
                         F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def run_whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen strongest whitened components of every vector."""
+    vectors = whitening.integer_vectors(read_table(spark, folder, "embeddings"), 64, 1_000_000)
+    made = whitening.whiten(vectors, 16)
+    return made.withColumn("deviation", F.col("deviation").cast("bigint")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def run_fill_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in as few training sequences as possible."""
+    pieces = bins.cut_documents(read_table(spark, folder, "documents"))
+    return bins.fill_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -118,6 +118,27 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.encode().split()))
 
 
+class ByteEncoder:
+    """A byte-level byte-pair model whose tokens hold white space only before other characters.
+
+    A text is cut before each run of white space, so each distinct word with the space before it is
+    encoded once.
+    """
+
+    SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+    WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.words = Memo(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), MEMORY)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        return b"".join(map(self.words.__getitem__, self.WORDS.findall(text)))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
