@@ -122,17 +122,33 @@ class ByteEncoder:
     """A byte-level byte-pair model whose tokens hold white space only before other characters.
 
     A text is cut before each run of white space, so each distinct word with the space before it is
-    encoded once.
+    encoded once. Words of plain and Latin characters go through a faster merging engine with the
+    same vocabulary; all others, and words that may hold a special token, through the tokenizer itself.
     """
 
     SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
     WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+    PLAIN = re.compile(f"[\\n ]*[!-;=-~{LETTERS}]+")
+    PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?\d+| ?[^\s\d{LETTERS}]+|\s+(?!\S)|\s+")
 
     def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words = Memo(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), MEMORY)
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        specials = set(self.tokenizer.get_added_tokens_decoder())
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in self.tokenizer.get_vocab().items() if i not in specials}
+        self.merge = tiktoken.Encoding("bytes", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
+        self.ids = {i: i.to_bytes(4, "little") for i in ranks.values()}
+        self.words = Memo(self._encode_word, MEMORY)
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.PLAIN.fullmatch(word):
+            return b"".join([self.ids[i] for part in self.PARTS.findall(word) for i in self.merge(part.encode())])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
