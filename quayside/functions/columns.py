@@ -133,11 +133,6 @@ def hash_key(text: Column | str) -> Column:
     return F.conv(F.substring(F.md5(as_text(col(text))), 1, 15), 16, 10).cast("bigint")
 
 
-def round_half_away(c: Column | str, places: int = 2) -> Column:
-    """Round a decimal value to `places`, halves away from zero, exactly (decimal arithmetic)."""
-    return F.round(col(c), places)
-
-
 def exact_mean(c: Column | str, places: int = 2) -> Column:
     """Mean of a numeric column computed in decimal and rounded half away from zero.
 

@@ -115,7 +115,7 @@ def daily_average_delay(star: Star, start=DEFAULT_START, end=DEFAULT_END) -> Dat
 # Performance board
 
 
-def _top(df: DataFrame, measure: str, keys: list[str], k: int = 10) -> DataFrame:
+def top_groups(df: DataFrame, measure: str, keys: list[str], k: int = 10) -> DataFrame:
     """The k largest groups; ties by the group columns ascending, nulls last."""
     return df.orderBy(F.desc(measure), *[F.asc_nulls_last(c) for c in keys]).limit(k)
 
@@ -129,7 +129,7 @@ def top_terminals(star: Star, start=DEFAULT_START, end=DEFAULT_END, k: int = 10)
         F.avg("operation_duration_hours").alias("avg_operation_duration"),
         F.avg("delay_minutes").alias("avg_delay_min"),
     )
-    return _top(grouped, "total_events", ["terminal", "operator"], k)
+    return top_groups(grouped, "total_events", ["terminal", "operator"], k)
 
 
 def top_vessels(star: Star, start=DEFAULT_START, end=DEFAULT_END, k: int = 10) -> DataFrame:
@@ -139,14 +139,14 @@ def top_vessels(star: Star, start=DEFAULT_START, end=DEFAULT_END, k: int = 10) -
     grouped = joined.groupBy(
         F.col("vessel_name").alias("vessel"), F.col("vessel_type").alias("type"), "flag"
     ).agg(F.count(F.lit(1)).alias("visits"), F.sum("cargo_volume").cast("bigint").alias("total_cargo"))
-    return _top(grouped, "visits", ["vessel", "type", "flag"], k)
+    return top_groups(grouped, "visits", ["vessel", "type", "flag"], k)
 
 
 def top_flags(star: Star, start=DEFAULT_START, end=DEFAULT_END, k: int = 10) -> DataFrame:
     joined = star_join(in_range(star.fact, start, end).select("vessel_key"),
                        star.dim_vessel.select("vessel_key", "flag"), "vessel_key")
     grouped = joined.groupBy("flag").agg(F.count(F.lit(1)).alias("count"))
-    return _top(grouped, "count", ["flag"], k)
+    return top_groups(grouped, "count", ["flag"], k)
 
 
 def duration_by_terminal(star: Star, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -17,16 +17,22 @@ from pyspark.sql.types import StructType
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table, or an empty typed table when nothing has been written yet."""
+def find_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A stored table, or None when nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or an empty typed table when nothing has been written yet."""
+    found = find_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `incoming` whose key is not stored yet; nulls compare equal."""
     renamed = stored.select(*[F.col(k).alias(f"__stored_{k}") for k in keys])
@@ -61,10 +67,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
      .partitionBy(partition_by).parquet(path))
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_jsonl(df: DataFrame, path: str, max_records: int = 1000, mode: str = "overwrite") -> None:
     """JSON lines with null fields kept, microsecond ISO times and unescaped UTF-8 text."""
     (df.write.mode(mode)

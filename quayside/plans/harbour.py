@@ -11,8 +11,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import forecast, identities, validation, visits
+from quayside.operators import forecast, identities, summaries, validation, visits
+from quayside.operators.analytics import DEFAULT_END, DEFAULT_START
 from quayside.operators.cleaning import clean_port_calls
+from quayside.operators.sinks import read_stored
 from quayside.plans import feeds
 from quayside.plans import refresh as R
 from quayside.plans.runs import DEFAULT_AS_OF, clean_calls, prepare_session
@@ -93,9 +95,9 @@ def run_refresh_all_feeds(spark: SparkSession, folder: str, as_of: object = DEFA
     return R.read_star(spark, lake).fact
 
 
-def run_refresh_new_landings(spark: SparkSession, folder: str, cuts: tuple[str, ...] = CUTS,
-                             stop: tuple[int, str] | None = (1, "cleaned")) -> DataFrame:
-    """Facts after one refresh per landing period, each taking only what landed since the last.
+def _refresh_by_period(spark: SparkSession, folder: str, cuts: tuple[str, ...], stop: tuple[int, str] | None,
+                       daily: tuple[str, ...] = ()) -> R.Lake:
+    """A lake after one refresh per landing period, each taking only what landed since the last.
 
     `cuts` are the days on which a new period starts. `stop` names a run (from 0) and the step
     after which it breaks off; it is then repeated with a later load time.
@@ -112,11 +114,34 @@ def run_refresh_new_landings(spark: SparkSession, folder: str, cuts: tuple[str,
         as_of = R.fixed_as_of(before or DEFAULT_AS_OF)
         if stop and number == stop[0]:
             try:
-                R.refresh_new_landings(spark, port, weather, lake, as_of, before, break_off)
+                R.refresh_new_landings(spark, port, weather, lake, as_of, before, break_off, daily)
             except Stopped:
                 as_of += _dt.timedelta(hours=12)
-        R.refresh_new_landings(spark, port, weather, lake, as_of, before)
-    return R.read_star(spark, lake).fact.drop("created_at")
+        R.refresh_new_landings(spark, port, weather, lake, as_of, before, daily=daily)
+    return lake
+
+
+def run_refresh_new_landings(spark: SparkSession, folder: str, cuts: tuple[str, ...] = CUTS,
+                             stop: tuple[int, str] | None = (1, "cleaned")) -> DataFrame:
+    """Facts after successive refreshes, one of them stopped and repeated."""
+    return R.read_star(spark, _refresh_by_period(spark, folder, cuts, stop)).fact.drop("created_at")
+
+
+def run_maintain_daily_totals(spark: SparkSession, folder: str, cuts: tuple[str, ...] = CUTS,
+                              stop: tuple[int, str] | None = (1, "cleaned")) -> DataFrame:
+    """Totals per day and terminal, vessel and traffic type, as successive refreshes leave them."""
+    lake = _refresh_by_period(spark, folder, cuts, stop, ("daily_totals",))
+    return read_stored(spark, lake.table("daily_totals"), summaries.DAILY_TOTALS_SCHEMA)
+
+
+def run_terminal_service_levels(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Delays, durations and vessels of each terminal over a range, from stored daily sketches."""
+    spark = prepare_session(spark)
+    lake = R.Lake(new_run_dir(spark, "service-levels"))
+    R.refresh_warehouse(spark, read_table(spark, folder, "port_rows"), read_table(spark, folder, "weather_rows"),
+                        lake, DEFAULT_AS_OF, daily=("terminal_days",))
+    days = read_stored(spark, lake.table("terminal_days"), summaries.TERMINAL_DAYS_SCHEMA)
+    return summaries.service_levels(days, R.read_star(spark, lake).dim_terminal, start, end)
 
 
 def run_reset_warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:

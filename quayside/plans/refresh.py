@@ -9,12 +9,14 @@ Layout under a lake root:
     warehouse/dim_terminal
     warehouse/dim_weather
     warehouse/fact_port_events facts, Parquet partitioned by date_key
+    warehouse/daily_totals     optional: sums per day, partitioned by date_key
+    warehouse/terminal_days    optional: sketches per terminal and day, likewise
 
 A refresh is incremental and safe to rerun. It appends only unseen clean rows, stamping them
 with the run's `as_of`. Dimensions take their new members from the rows stamped by this run.
 Facts are rebuilt only for the days those rows touch (plus the days whose weather arrived in
 this run), and only those date_key partitions are replaced. An immediate rerun stamps nothing,
-so it touches nothing. A run that failed part way is completed by rerunning it with the same
+so it touches nothing. A run that failed part way is completed by the next one, whatever its
 `as_of`.
 """
 
@@ -24,7 +26,7 @@ import contextlib
 import datetime as _dt
 import uuid
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +38,8 @@ from quayside.operators import warehouse as W
 from quayside.operators.analytics import Star
 from quayside.operators.cleaning import as_of_column, clean_port_calls, clean_weather, source_zone
 from quayside.operators.joins import sized_broadcast
-from quayside.operators.sinks import append_new, new_rows, read_stored, replace_partitions
+from quayside.operators.sinks import append_new, find_stored, new_rows, read_stored, replace_partitions
+from quayside.operators.summaries import DAY_TABLES
 
 
 @dataclass
@@ -63,8 +66,8 @@ class StageCounts:
     """Rows per cleaning stage of one feed, measured while the job runs (no extra passes)."""
     feed: str
     counts: dict[str, int] = field(default_factory=dict)
-    # Days the batch could touch in the clean zone (None: too many to list).
-    days: list | None = None
+    # Days of the clean zone that the batch falls on; None stands for rows without a day.
+    days: list = field(default_factory=list)
 
     def rows(self) -> list[tuple[str, str, int]]:
         order = ["historical", "realtime", "union", "deduplicated", "inserted"]
@@ -105,41 +108,39 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-# Most distinct days a batch may touch for the stored zone to be pruned to them.
-MAX_BATCH_DAYS = 20_000
+# A choice of days becomes at most so many spans in a filter.
+MOST_SPANS = 50
 
 
-def batch_days(rows: DataFrame, feed: str) -> list | None:
-    """The clean-zone days the landed rows can fall on, or None when there are too many.
+def on_days(days: list, name: str = "date") -> Column:
+    """Whether a day lies in the spans that cover `days`; None stands for a missing day.
 
-    A row's day follows from its own times (before deduplication), so it is read from the raw
-    rows with one cheap scan of the time columns; at most MAX_BATCH_DAYS + 1 values reach the
-    driver. Port rows without times are handled apart (see stored_candidates).
+    Partition columns are pruned by it. Beyond MOST_SPANS spans those with the smallest gaps are
+    joined, so a few more days may be read than asked for.
     """
-    if feed == "port":
-        day = F.to_date(F.coalesce(C.parse_instant("arrival_time"), C.parse_instant("departure_time")))
-    else:
-        day = F.to_date(C.parse_instant("timestamp"))
-    found = rows.select(day.alias("d")).distinct().limit(MAX_BATCH_DAYS + 1).collect()
-    if len(found) > MAX_BATCH_DAYS:
-        return None
-    return [r.d for r in found]
+    dated = sorted({d for d in days if d is not None})
+    gaps = sorted(range(1, len(dated)), key=lambda i: dated[i - 1] - dated[i])[:MOST_SPANS - 1]
+    cuts = [0, *sorted(i for i in gaps if (dated[i] - dated[i - 1]).days > 1), len(dated)]
+    found = F.col(name).isNull() if None in days else F.lit(False)
+    for lo, hi in zip(cuts, cuts[1:]):
+        if lo < hi:
+            found = found | F.col(name).between(F.lit(dated[lo]), F.lit(dated[hi - 1]))
+    return found
+
+
+def listed_days(rows: DataFrame, day: Column | str) -> list:
+    """The distinct days of a table, of which the calendar has few."""
+    return [r[0] for r in rows.select(day).distinct().collect()]
 
 
-def stored_candidates(stored: DataFrame, days: list | None) -> DataFrame:
+def stored_candidates(stored: DataFrame, days: list) -> DataFrame:
     """Stored rows that can share a key with the batch: those of the batch's days only.
 
     A stored copy of a dated row lives in the partition of its own day, so the other partitions
     are pruned at the scan. Port rows with neither time are filed under their load day, so they
     are matched against all stored rows without times, a narrow scan with pushed-down filters.
     """
-    if days is None:
-        return stored
-    dated = [d for d in days if d is not None]
-    cond = F.col("date").isin(dated) if dated else F.lit(False)
-    if None in days:
-        cond = cond | F.col("date").isNull()
-    pruned = stored.where(cond)
+    pruned = stored.where(on_days(days))
     if "arrival_time" in stored.columns:
         undated = stored.where(F.col("arrival_time").isNull() & F.col("departure_time").isNull())
         pruned = pruned.where(F.col("arrival_time").isNotNull() | F.col("departure_time").isNotNull())
@@ -158,9 +159,11 @@ def _clean_job(spark: SparkSession, feed: str, rows: DataFrame, cleaner, zone: s
         F.count(F.lit(1)).alias("union"),
     )
     dedup_obs = Observation(f"{feed}_dedup")
-    cleaned = cleaner(observed, as_of).observe(dedup_obs, F.count(F.lit(1)).alias("deduplicated"))
+    # Stored once: its days, and then its unseen rows, are taken from the cleaned batch.
+    with session_setting(spark, "spark.sql.adaptive.optimizer.excludedRules", EMPTY_PROPAGATION_RULE):
+        cleaned = cleaner(observed, as_of).observe(dedup_obs, F.count(F.lit(1)).alias("deduplicated")).checkpoint()
     insert_obs = Observation(f"{feed}_insert")
-    days = batch_days(rows, feed)
+    days = listed_days(cleaned, "date")
     stored = stored_candidates(read_stored(spark, zone, schema), days)
     fresh = new_rows(cleaned, stored, keys).observe(insert_obs, F.count(F.lit(1)).alias("inserted"))
     # Adaptive execution may replace a branch that turned out empty by an empty relation and so
@@ -181,14 +184,14 @@ def clean_port_job(spark: SparkSession, rows: DataFrame | None, zone: str, as_of
     """
     as_of = fixed_as_of(as_of)
     if rows is None:
-        return StageCounts("port", days=[])
+        return StageCounts("port")
     return _clean_job(spark, "port", rows, clean_port_calls, zone, S.PORT_KEY, S.CLEAN_PORT_SCHEMA, as_of)
 
 
 def clean_weather_job(spark: SparkSession, rows: DataFrame | None, zone: str, as_of: object = None) -> StageCounts:
     as_of = fixed_as_of(as_of)
     if rows is None:
-        return StageCounts("weather", days=[])
+        return StageCounts("weather")
     return _clean_job(spark, "weather", rows, clean_weather, zone, S.WEATHER_KEY, S.CLEAN_WEATHER_SCHEMA, as_of)
 
 
@@ -220,35 +223,35 @@ def load_dimensions(spark: SparkSession, lake: Lake, calls: DataFrame, readings:
         append_new(spark, df, lake.table(name), [key], schema)
 
 
-def touched_calls(calls: DataFrame, loaded_calls: DataFrame, loaded_readings: DataFrame) -> DataFrame:
-    """Clean calls whose facts must be rebuilt: those of every day touched by this run.
+def touched_days(loaded_calls: DataFrame, loaded_readings: DataFrame) -> list:
+    """Days whose facts must be rebuilt: a call or a weather reading of theirs was loaded now.
 
-    A day is touched when a call filed under it, or a weather reading of it, was loaded now.
-    Calls without an event date are rebuilt (all of them, as one null partition) when any
-    call without one was loaded now. The touched days form a day-grain table that is
-    broadcast behind a bound, and the join on the zone's partition column lets Spark prune
-    untouched days at the scan.
+    None stands for the calls without an event date, which are rebuilt together.
     """
-    ev = C.event_date()
-    days = (loaded_calls.select(ev.alias("d")).where(F.col("d").isNotNull())
-            .unionByName(loaded_readings.select(F.col("date").alias("d")).where(F.col("d").isNotNull()))
-            .distinct())
-    dated = calls.where(ev.isNotNull())
-    dated = dated.join(sized_broadcast(days, W.MAX_CALENDAR_DAYS), dated["date"] == days["d"], "left_semi")
-    if loaded_calls.where(ev.isNull()).isEmpty():
-        return dated
-    return dated.unionByName(calls.where(ev.isNull()))
-
-
-def _on_days(zone: DataFrame, days: list | None, as_of: _dt.datetime) -> DataFrame:
-    """The zone restricted to the partitions a batch could write: its days and the load day."""
-    if days is None:
-        return zone
-    dated = [d for d in days if d is not None] + [as_of.date()]
-    cond = F.col("date").isin(dated)
-    if None in days:
-        cond = cond | F.col("date").isNull()
-    return zone.where(cond)
+    readings = listed_days(loaded_readings.where("date IS NOT NULL"), "date")
+    return [*{*listed_days(loaded_calls, C.event_date()), *readings}]
+
+
+def calls_on(calls: DataFrame, days: list) -> DataFrame:
+    """All clean calls with an event date in `days`; the other partitions of the zone are not read."""
+    undated = C.event_date().isNull()
+    dated = calls.where(~undated & on_days([d for d in days if d is not None]))
+    return dated.unionByName(calls.where(undated)) if None in days else dated
+
+
+def renew_day_tables(spark: SparkSession, lake: Lake, days: list, wanted: Sequence[str] = ()) -> None:
+    """Bring the stored daily figures of `days` in line with the facts.
+
+    Only tables that exist are renewed; those `wanted` are first made, from all facts.
+    """
+    facts = read_stored(spark, lake.table("fact_port_events"), S.FACT_SCHEMA)
+    for name, (build, schema) in DAY_TABLES.items():
+        stored = find_stored(spark, lake.table(name), schema)
+        if stored is None and name not in wanted:
+            continue
+        filled = stored is not None and not stored.isEmpty()
+        chosen = facts.withColumn("day", C.key_to_date("date_key")).where(on_days(days, "day")) if filled else facts
+        replace_partitions(build(chosen), lake.table(name), "date_key")
 
 
 RUN_SCHEMA = S.ddl("run STRING, as_of TIMESTAMP, finished BOOLEAN, landed_until STRING")
@@ -272,13 +275,15 @@ def _unfinished_runs(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_rows: DataFrame | None,
                       lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR,
-                      on_step: Callable[[str], None] | None = None, landed_until: str | None = None) -> dict:
+                      on_step: Callable[[str], None] | None = None, landed_until: str | None = None,
+                      daily: Sequence[str] = ()) -> dict:
     """Clean both feeds, load the four dimensions, then replace the facts of the touched days.
 
     A refresh that was stopped left rows in the clean zone that no dimension or fact holds yet; the
     next one loads them too, whatever its `as_of`. Returns the measured stage counts of both
     cleaning steps. Without any input nothing is written. `on_step` is told each finished step:
-    'cleaned', 'dimensions' and 'facts prepared'. `landed_until` is kept with the finished run.
+    'cleaned', 'dimensions', 'facts prepared' and 'facts'. `landed_until` is kept with the finished run.
+    `daily` names tables of daily figures to keep beside the facts; once made, every refresh renews them.
     """
     on_step = on_step or (lambda step: None)
     if port_rows is None and weather_rows is None:
@@ -296,7 +301,7 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     found = open_runs.collect()
     pending = [row["run"] for row in found]
     if pending == [run]:
-        calls_to_load, readings_to_load = _on_days(calls, port_counts.days, as_of), _on_days(readings, weather_counts.days, as_of)
+        calls_to_load, readings_to_load = calls.where(on_days(port_counts.days)), readings.where(on_days(weather_counts.days))
     else:  # the days of a stopped run are not known, so its stamp is looked up in the whole zone
         calls_to_load, readings_to_load = calls, readings
     if any(row["as_of"] is None for row in found):
@@ -309,11 +314,14 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     load_dimensions(spark, lake, loaded_calls, loaded_readings, operator)
     on_step("dimensions")
     weather = read_star(spark, lake).dim_weather
-    batch = touched_calls(calls, loaded_calls, loaded_readings)
+    days = touched_days(loaded_calls, loaded_readings)
+    batch = calls_on(calls, days)
     facts = W.fact_port_events(batch, weather, as_of)
     on_step("facts prepared")
     if not batch.isEmpty():
         replace_partitions(facts, lake.table("fact_port_events"), "date_key")
+    on_step("facts")
+    renew_day_tables(spark, lake, days, daily)
     for each in pending:
         _record_run(spark, lake, each, as_of, finished=True, landed_until=landed_until)
     return {"port": port_counts, "weather": weather_counts}
@@ -326,7 +334,7 @@ def landing_day(src_file: str = "src_file") -> Column:
 
 def refresh_new_landings(spark: SparkSession, port_rows: DataFrame, weather_rows: DataFrame, lake: Lake,
                          as_of: object = None, before: str | None = None,
-                         on_step: Callable[[str], None] | None = None) -> dict:
+                         on_step: Callable[[str], None] | None = None, daily: Sequence[str] = ()) -> dict:
     """Refresh with only the rows that landed since the last finished run of this kind.
 
     Rows that landed on the day `before` or later are left to the next run. Without `before` all
@@ -341,7 +349,7 @@ def refresh_new_landings(spark: SparkSession, port_rows: DataFrame, weather_rows
         until = max(day or since for day in days)
     else:
         fresh, until = [rows.where(landing_day() < before) for rows in fresh], max(before, since)
-    return refresh_warehouse(spark, *fresh, lake, as_of, on_step=on_step, landed_until=until)
+    return refresh_warehouse(spark, *fresh, lake, as_of, on_step=on_step, landed_until=until, daily=daily)
 
 
 def lazy_star(port_rows: DataFrame, weather_rows: DataFrame, as_of: object = None,
@@ -392,6 +400,11 @@ def reset_warehouse(spark: SparkSession, lake: Lake, names: list[str] | None = N
     def rows(name: str) -> int:
         return read_stored(spark, lake.table(name), S.STAR_SCHEMAS[name]).count()
 
+    if "fact_port_events" in chosen:
+        for name, (_, schema) in DAY_TABLES.items():
+            if find_stored(spark, lake.table(name), schema) is not None:
+                spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date_key").parquet(lake.table(name))
+
     report = []
     for name, schema in S.STAR_SCHEMAS.items():
         before = rows(name)
