@@ -11,7 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import forecast, identities, summaries, validation, visits
+from quayside.operators import forecast, identities, summaries, validation, vessel_history, visits
 from quayside.operators.analytics import DEFAULT_END, DEFAULT_START
 from quayside.operators.cleaning import clean_port_calls
 from quayside.operators.sinks import read_stored
@@ -144,6 +144,14 @@ def run_terminal_service_levels(spark: SparkSession, folder: str, start: str = D
     return summaries.service_levels(days, R.read_star(spark, lake).dim_terminal, start, end)
 
 
+def run_load_vessel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's name, type and flag with the period in which they held."""
+    spark = prepare_session(spark)
+    lake = R.Lake(new_run_dir(spark, "vessel-history"))
+    R.refresh_warehouse(spark, read_table(spark, folder, "port_rows"), None, lake, DEFAULT_AS_OF, vessel_history=True)
+    return read_stored(spark, lake.table("dim_vessel_history"), vessel_history.HISTORY_SCHEMA).drop("period_key", "vessel_group")
+
+
 def run_reset_warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:
     """Fill a warehouse from the landed rows, then empty its tables; returns their rows and columns."""
     spark = prepare_session(spark)

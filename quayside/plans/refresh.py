@@ -11,6 +11,8 @@ Layout under a lake root:
     warehouse/fact_port_events facts, Parquet partitioned by date_key
     warehouse/daily_totals     optional: sums per day, partitioned by date_key
     warehouse/terminal_days    optional: sketches per terminal and day, likewise
+    warehouse/dim_vessel_history, warehouse/event_vessel_periods
+                               optional: vessels as they were, and the period of each fact
 
 A refresh is incremental and safe to rerun. It appends only unseen clean rows, stamping them
 with the run's `as_of`. Dimensions take their new members from the rows stamped by this run.
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas as S
 from quayside.functions import columns as C
+from quayside.operators import vessel_history as H
 from quayside.operators import warehouse as W
 from quayside.operators.analytics import Star
 from quayside.operators.cleaning import as_of_column, clean_port_calls, clean_weather, source_zone
@@ -254,6 +257,18 @@ def renew_day_tables(spark: SparkSession, lake: Lake, days: list, wanted: Sequen
         replace_partitions(build(chosen), lake.table(name), "date_key")
 
 
+def renew_vessel_history(spark: SparkSession, lake: Lake, calls: DataFrame, loaded_calls: DataFrame) -> None:
+    """Store the periods of all vessels that share a group with a newly loaded one.
+
+    Their periods are worked out from all their calls, so late calls move, split or join stored ones.
+    The period of each fact is kept beside them, by event id.
+    """
+    groups = [r[0] for r in loaded_calls.select(H.vessel_group()).distinct().collect()]
+    periods, events = H.history_of(calls.where(H.vessel_group().isin(groups)))
+    replace_partitions(periods, lake.table("dim_vessel_history"), "vessel_group")
+    replace_partitions(events, lake.table("event_vessel_periods"), "vessel_group")
+
+
 RUN_SCHEMA = S.ddl("run STRING, as_of TIMESTAMP, finished BOOLEAN, landed_until STRING")
 
 
@@ -276,7 +291,7 @@ def _unfinished_runs(spark: SparkSession, lake: Lake) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_rows: DataFrame | None,
                       lake: Lake, as_of: object = None, operator: str = W.DEFAULT_OPERATOR,
                       on_step: Callable[[str], None] | None = None, landed_until: str | None = None,
-                      daily: Sequence[str] = ()) -> dict:
+                      daily: Sequence[str] = (), vessel_history: bool = False) -> dict:
     """Clean both feeds, load the four dimensions, then replace the facts of the touched days.
 
     A refresh that was stopped left rows in the clean zone that no dimension or fact holds yet; the
@@ -284,6 +299,7 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
     cleaning steps. Without any input nothing is written. `on_step` is told each finished step:
     'cleaned', 'dimensions', 'facts prepared' and 'facts'. `landed_until` is kept with the finished run.
     `daily` names tables of daily figures to keep beside the facts; once made, every refresh renews them.
+    So it does with the names, types and flags of vessels over time, if `vessel_history` was ever set.
     """
     on_step = on_step or (lambda step: None)
     if port_rows is None and weather_rows is None:
@@ -322,6 +338,9 @@ def refresh_warehouse(spark: SparkSession, port_rows: DataFrame | None, weather_
         replace_partitions(facts, lake.table("fact_port_events"), "date_key")
     on_step("facts")
     renew_day_tables(spark, lake, days, daily)
+    kept = find_stored(spark, lake.table("event_vessel_periods"), H.EVENT_PERIODS_SCHEMA) is not None
+    if kept or vessel_history:
+        renew_vessel_history(spark, lake, calls, loaded_calls if kept else calls)
     for each in pending:
         _record_run(spark, lake, each, as_of, finished=True, landed_until=landed_until)
     return {"port": port_counts, "weather": weather_counts}
