@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Local season names: the wet season runs from June to October, the dry season is the rest.
 WET_SEASON = "Hivernage"
@@ -170,3 +171,20 @@ def instant_text(ts: Column | str) -> Column:
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, newlines included (trim leaves those)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
+def json_object(c: Column | str, schema: StructType = StructType()) -> Column:
+    """A text that is one JSON object and nothing else, decoded; else null.
+
+    It is read as the first of two items of an array, the second being known. Anything after the
+    object would make the array invalid or move that item.
+    """
+    text, last = as_text(col(c)), "_last"
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{last}":"{last}"}}]')),
+                        ArrayType(StructType([*schema.fields, StructField(last, StringType())])), {"allowSingleQuotes": "false"})
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(items) == 2) & (F.get(items, 1)[last] == last), F.get(items, 0))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """Whether a text is one JSON object and nothing else; false for null."""
+    return json_object(c).isNotNull()

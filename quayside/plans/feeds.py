@@ -81,7 +81,7 @@ def run_flatten_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def sighting_messages(sightings: DataFrame, port_zone: str = DEFAULT_PORT_ZONE) -> DataFrame:
     """Port-call messages for sightings; nothing is invented, absent measures stay null."""
     url_tail = F.regexp_extract(F.col("source_url"), r"([^/]*)/*$", 1)
-    seven = F.when(url_tail.rlike(r"^[0-9]{7}$"), url_tail.cast("bigint"))
+    seven = F.when(url_tail.rlike(r"^[0-9]{7}\z"), url_tail.cast("bigint"))
     imo = F.coalesce(F.col("vessel_mmsi"), seven)
     flag = F.col("flag")
     vessel_type = F.substring_index(F.col("vessel_type"), "\n", -1)
@@ -89,7 +89,7 @@ def sighting_messages(sightings: DataFrame, port_zone: str = DEFAULT_PORT_ZONE)
         "vessel_id": F.coalesce(imo.cast("string"), F.col("source_url")),
         "vessel_name": F.substring_index(F.col("vessel_name"), "\n", 1),
         "imo_number": imo,
-        "flag": F.when((F.coalesce(flag, F.lit("")) == "") | flag.rlike(r"^[0-9]+$"), F.lit("UNK")).otherwise(flag),
+        "flag": F.when((F.coalesce(flag, F.lit("")) == "") | flag.rlike(r"^[0-9]+\z"), F.lit("UNK")).otherwise(flag),
         "vessel_type": vessel_type,
         "arrival_time": F.col("detected_at"),
         "port_zone": F.lit(port_zone),
@@ -265,7 +265,7 @@ def run_archive_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
                 .select(F.regexp_extract(F.col("_metadata.file_path"), r"msg_partition=(-?[0-9]+)", 1)
                         .cast("int").alias("msg_partition"), F.col("value").alias("line")))
     source = read_table(spark, folder, "topic_messages").where(
-        (F.col("topic") == M.PORT_TOPIC) & F.json_object_keys("value").isNotNull()).withColumn("value", M.one_line(F.col("value")))
+        (F.col("topic") == M.PORT_TOPIC) & C.is_json_object("value")).withColumn("value", M.one_line(F.col("value")))
     w_src = Window.partitionBy("msg_partition", "value").orderBy("msg_offset")
     w_arc = Window.partitionBy("msg_partition", "line").orderBy(F.lit(1))
     src = source.select("msg_partition", "msg_offset", "value", F.row_number().over(w_src).alias("k"))

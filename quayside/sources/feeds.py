@@ -72,7 +72,7 @@ def _hourly(name: str) -> Column:
 def ok_payloads(payloads: DataFrame, feed: str) -> DataFrame:
     """Payloads of one feed with HTTP 200 whose body is a JSON object."""
     return payloads.where(
-        (F.col("feed") == feed) & (F.col("http_status") == 200) & F.json_object_keys("body").isNotNull())
+        (F.col("feed") == feed) & (F.col("http_status") == 200) & C.is_json_object("body"))
 
 
 def _objects(items: Column, schema: StructType) -> Column:
@@ -195,7 +195,7 @@ def city_readings(payloads: DataFrame, fallback: bool = False) -> DataFrame:
     names what was filled in.
     """
     city = payloads.where(F.col("feed") == "weather_city")
-    ok = (F.col("http_status") == 200) & F.json_object_keys("body").isNotNull()
+    ok = (F.col("http_status") == 200) & C.is_json_object("body")
     parsed = city.where(ok).select("payload_id", F.col("fetched_at").alias("timestamp"),
                                    F.from_json("body", CITY_BODY).alias("b"))
     good = parsed.select(

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from quayside import schemas as S
 from quayside.functions import columns as C
-from quayside.sources import messages
+from quayside.operators import identities
+from quayside.plans import feeds
+from quayside.sources import feeds as feed_sources
+from quayside.sources import files, history, messages
 
 
 def test_only_whole_instants_and_numbers_are_read(spark):
@@ -26,3 +32,35 @@ def test_only_one_whole_json_object_is_a_message(spark):
 def test_a_value_out_of_range_leaves_the_mean_alone(spark):
     rows = spark.createDataFrame([(22.74,), (22.75,), (1e20,)], "t double")
     assert float(rows.agg(C.exact_mean(F.col("t"))).first()[0]) == 22.75
+
+
+# Made-up texts that only look like JSON objects.
+BROKEN_OBJECTS = ['{"a":"1"} x', "{'a':'1'}", '{"a":"1"}<html>', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', '{"a":"1"}]', '{"a":"1"}],[{"a":"2"}', "[1]", "null", "", None]
+
+
+def test_only_whole_json_objects_pass(spark):
+    good = ['{"a":"1"}', ' {"a":"1","b":{"_last":[2]}}\n', "{}"]
+    rows = spark.createDataFrame([(t,) for t in good + BROKEN_OBJECTS], "t string")
+    assert [r.t for r in rows.where(C.is_json_object("t")).collect()] == good
+
+
+def test_feeds_history_and_archive_refuse_broken_objects(spark, scratch):
+    broken = [t.replace('"a"', '"port_calls"').replace('"1"', '[{"mmsi":"1"}]') for t in BROKEN_OBJECTS if t] + ["{'port_calls':[{'mmsi':'1'}]}"]
+    good = '{"port_calls":[{"mmsi":"7"}]}'
+    payloads = spark.createDataFrame([(i, "port_calls", 200, body) for i, body in enumerate([good, *broken])], "payload_id bigint, feed string, http_status int, body string")
+    assert [r.vessel_id for r in feed_sources.port_call_feed(payloads.withColumn("fetched_at", F.current_timestamp())).collect()] == ["7"]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(['{"vessel_imo":"7"}', *filter(None, BROKEN_OBJECTS)])], "file_name string, line_no int, line string")
+    assert [r.imo_number for r in history.conform_history(lines).collect()] == [7]
+    messages = [("port_traffic", 0, i, None, dt.datetime(2025, 1, 1), t) for i, t in enumerate(['{"vessel_id":"7"}', *BROKEN_OBJECTS])]
+    spark.createDataFrame(messages, S.TOPIC_MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic_messages.parquet")
+    assert [r.line for r in feeds.run_archive_topic_messages(spark, scratch).collect()] == ['{"vessel_id":"7"}']
+
+
+def test_line_breaks_are_no_part_of_an_identifier(spark):
+    calls = spark.createDataFrame([(None, "1234567\n"), (7654321, None), (None, "7654321")], "imo_number bigint, vessel_id string")
+    assert [(r.identifier, r.calls) for r in identities.vessel_identities(calls).collect()] == [(7654321, 2)]
+
+
+def test_csv_rows_of_empty_cells_are_records(spark):
+    drops = spark.createDataFrame([("drops/port/a.csv", "vessel_id,status\r\n,\r\n\r\n   \r\n1,x\r\n")], "file_path string, body string")
+    assert sorted((r.vessel_id or "", r.status or "") for r in files.drop_records(drops, "2025-01-01").collect()) == [("", ""), ("1", "x")]
