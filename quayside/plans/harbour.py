@@ -7,11 +7,12 @@ run folder under the cluster's shared folder.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import forecast, identities, summaries, validation, vessel_history, visits
+from quayside.operators import forecast, identities, summaries, validation, vessel_history, vessel_names, visits
 from quayside.operators.analytics import DEFAULT_END, DEFAULT_START
 from quayside.operators.cleaning import clean_port_calls
 from quayside.operators.sinks import read_stored
@@ -22,6 +23,8 @@ from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 from quayside.streaming import board
 
+log = logging.getLogger(__name__)
+
 CUTS = ("2025-07-01", "2026-01-01")
 
 
@@ -62,6 +65,15 @@ def run_resolve_vessel_identities(spark: SparkSession, folder: str) -> DataFrame
     return identities.vessel_identities(_clean_feed_calls(spark, sources, ["imo_number", "vessel_id"]))
 
 
+def run_identify_unnumbered_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The ship behind each call without an IMO or MMSI number; how well names tell ships apart is logged."""
+    spark = prepare_session(spark)
+    sources = feeds.all_port_sources(spark, folder) + feeds.live_port_sources(spark, folder)
+    calls = _clean_feed_calls(spark, sources, ["imo_number", "vessel_id", "arrival_time", "departure_time", "status", "vessel_name"])
+    log.info("ships found by name alone: %s", vessel_names.measure(calls).first().asDict())
+    return vessel_names.identify_unnumbered(calls)
+
+
 def run_quarantine_port_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write sound and faulty port rows apart; returns the failures per file and rule."""
     spark = prepare_session(spark)
