@@ -21,7 +21,7 @@ from quayside.plans import refresh as R
 from quayside.plans.runs import DEFAULT_AS_OF, clean_calls, prepare_session
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
-from quayside.streaming import board
+from quayside.streaming import board, enrich
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,15 @@ def run_live_vessel_board(spark: SparkSession, folder: str, files_per_batch: int
     return board.read_board(spark, path)
 
 
+def run_enrich_port_stream(spark: SparkSession, folder: str, max_age_hours: int = 24, files_per_batch: int = 4) -> DataFrame:
+    """Port messages with the weather at their arrival, after the backlog of both topics."""
+    spark = prepare_session(spark)
+    run = new_run_dir(spark, "port-weather")
+    enrich.enrich_arrivals(spark, run, posixpath.join(run, "_checkpoint"), feeds.replayed_topic(spark, folder),
+                           max_age_hours=max_age_hours, files_per_batch=files_per_batch).awaitTermination()
+    return enrich.read_enriched(spark, run)
+
+
 # Warehouse operation
 
 

@@ -40,6 +40,7 @@ from quayside.operators import vessel_history as H
 from quayside.operators import warehouse as W
 from quayside.operators.analytics import Star
 from quayside.operators.cleaning import as_of_column, clean_port_calls, clean_weather, source_zone
+from quayside.operators.days import listed_days, on_days
 from quayside.operators.joins import sized_broadcast
 from quayside.operators.sinks import append_new, find_stored, new_rows, read_stored, replace_partitions
 from quayside.operators.summaries import DAY_TABLES
@@ -111,31 +112,6 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-# A choice of days becomes at most so many spans in a filter.
-MOST_SPANS = 50
-
-
-def on_days(days: list, name: str = "date") -> Column:
-    """Whether a day lies in the spans that cover `days`; None stands for a missing day.
-
-    Partition columns are pruned by it. Beyond MOST_SPANS spans those with the smallest gaps are
-    joined, so a few more days may be read than asked for.
-    """
-    dated = sorted({d for d in days if d is not None})
-    gaps = sorted(range(1, len(dated)), key=lambda i: dated[i - 1] - dated[i])[:MOST_SPANS - 1]
-    cuts = [0, *sorted(i for i in gaps if (dated[i] - dated[i - 1]).days > 1), len(dated)]
-    found = F.col(name).isNull() if None in days else F.lit(False)
-    for lo, hi in zip(cuts, cuts[1:]):
-        if lo < hi:
-            found = found | F.col(name).between(F.lit(dated[lo]), F.lit(dated[hi - 1]))
-    return found
-
-
-def listed_days(rows: DataFrame, day: Column | str) -> list:
-    """The distinct days of a table, of which the calendar has few."""
-    return [r[0] for r in rows.select(day).distinct().collect()]
-
-
 def stored_candidates(stored: DataFrame, days: list) -> DataFrame:
     """Stored rows that can share a key with the batch: those of the batch's days only.
 
