@@ -54,6 +54,21 @@ def test_live_board_is_the_same_however_the_stream_is_cut(spark, tables, scratch
     assert got.count() == got.select("vessel_id").distinct().count()
 
 
+def test_a_small_batch_rewrites_only_the_groups_of_its_vessels(spark, tables, scratch):
+    messages = read_table(spark, str(tables), "topic_messages").where("topic = 'port_traffic'")
+    landing.replay_topic(messages, f"{scratch}/topic", 1)
+    keep = lambda: board.keep_board(spark, f"{scratch}/board", f"{scratch}/checkpoint", path=f"{scratch}/topic").awaitTermination()
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/board") for f in names if f.endswith(".parquet")}
+    keep()
+    before = files()
+    late = messages.where(F.get_json_object("value", "$.vessel_id").isNotNull()).limit(1).withColumn("msg_offset", F.lit(10**6).cast("bigint"))
+    late.write.mode("append").parquet(f"{scratch}/topic")
+    keep()
+    assert len(files() - before) == 1 and before <= files()
+    whole = board.latest_states(spark.read.parquet(f"{scratch}/topic")).select(board.BOARD_COLUMNS)
+    assert as_bag(board.read_board(spark, f"{scratch}/board").collect()) == as_bag(whole.collect())
+
+
 @pytest.mark.parametrize("stop", [(0, "dimensions"), (1, "cleaned")])
 def test_landing_periods_end_in_a_complete_star(spark, tables, stop):
     facts = harbour.run_refresh_new_landings(spark, str(tables), cuts=("2025-09-01",), stop=stop)
