@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions import columns as C
 from quayside.operators.analytics import Star
+from quayside.schemas import CLEAN_PORT_COLUMNS, PORT_KEY
 
 # Text-length limits of the star's columns, in characters.
 MAX_LENGTHS = [
@@ -92,3 +94,45 @@ def terminal_zone_conflicts(calls: DataFrame) -> DataFrame:
     per_terminal = per_zone.groupBy("terminal").agg(
         F.sort_array(F.collect_list("port_zone")).alias("zones"), F.sum("n").cast("bigint").alias("calls"))
     return per_terminal.where(F.size("zones") >= 2)
+
+
+def unusual_days(calls: DataFrame, factor: float = 3, weeks: int = 8) -> DataFrame:
+    """Per terminal and day its events, and whether they are far from those of like weekdays.
+
+    A day is held against the same weekday up to `weeks` weeks before and after it. `expected` is their
+    median and the spread the median distance from it, at least 1 and at least the root of `expected`,
+    so small counts don't stand out by chance. Days without events count; they may mean a failed feed.
+    """
+    events = calls.select("terminal", C.event_date().alias("day")).where("terminal IS NOT NULL AND day IS NOT NULL")
+    events = events.groupBy("terminal", "day").agg(F.count("*").alias("events"))
+    days = events.groupBy("terminal").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
+        "terminal", F.explode(F.sequence("lo", "hi")).alias("day"))
+    days = days.join(events, ["terminal", "day"], "left").withColumn("events", F.coalesce("events", F.lit(0)))
+    weekday = Window.partitionBy("terminal", F.dayofweek("day")).orderBy("day")
+    others = F.concat(*(F.collect_list("events").over(weekday.rowsBetween(*span)) for span in ((-weeks, -1), (1, weeks))))
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int")) + F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))) / 2
+
+    days = days.withColumn("others", others).withColumn("expected", median(F.col("others")))
+    spread = F.greatest(median(F.transform("others", lambda n: F.abs(n - F.col("expected")))), F.lit(1.0), F.sqrt("expected"))
+    days = days.withColumn("deviation", (F.col("events") - F.col("expected")) / spread)
+    return days.select("terminal", "day", "events", "expected", "deviation", F.coalesce(F.abs("deviation") > factor, F.lit(False)).alias("unusual"))
+
+
+def store_differences(rows: DataFrame) -> DataFrame:
+    """The calls on which two stores disagree: `rows` are typed calls with their `store`, 'sql' or 'docs'.
+
+    `found_in` tells which store has the call; if both do, `differing` lists the columns whose distinct
+    values differ. How often a row landed doesn't matter.
+    """
+    compared = sorted(set(CLEAN_PORT_COLUMNS) - {*PORT_KEY, "ingestion_timestamp", "date"})
+    values = lambda store, name: F.array_sort(F.collect_set(F.when(F.col("store") == store, F.struct(name))))
+    calls = rows.groupBy(*PORT_KEY).agg(
+        F.collect_set("store").alias("stores"),
+        F.array_compact(F.array(*(F.when(values("sql", c) != values("docs", c), F.lit(c)) for c in compared))).alias("differing"))
+    both = F.size("stores") == 2
+    return calls.where(~both | (F.size("differing") > 0)).select(
+        *PORT_KEY, F.when(both, F.lit("both")).otherwise(F.get("stores", 0)).alias("found_in"),
+        F.when(both, F.col("differing")).otherwise(F.array().cast("array<string>")).alias("differing"))

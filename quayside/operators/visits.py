@@ -47,24 +47,29 @@ def chain_spans(spans: DataFrame, keys: list[str], gap: int = 0) -> DataFrame:
     reached = F.greatest(F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.col("reached"))
     rows = rows.withColumn("reached", reached).withColumn(
         "opened", F.when(F.col("reached").isNull() | (F.col("start") > F.col("reached") + gap), F.col("start")))
-    opened = F.max("opened").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    opened = F.max("opened").over(in_day)  # equal spans count too, as only one of them opened the chain
     return carry(rows, "opened", "first").withColumn("first", F.greatest(opened, F.col("first"))).drop(
         "day", "reached", "opened")
 
 
-def port_visits(calls: DataFrame, gap_hours: float = 24) -> DataFrame:
-    """One row per visit of a vessel, however often its calls report it.
+def visit_spans(calls: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """The times that calls cover, with `first`, the start of the visit they belong to.
 
     A call covers the time from arrival to departure, or one instant if it has a single time or
     departs before it arrives. Calls at most `gap_hours` apart belong to one visit. Calls without
-    any time or without an IMO number are left out.
+    any time or without an IMO number are left out; equal ones are counted in `calls`.
     """
     start = F.unix_micros(C.event_time())
     spans = calls.where(_has_imo() & C.event_time().isNotNull()).select(
         "imo_number", "terminal", start.alias("start"),
         F.greatest(start, F.unix_micros("departure_time")).alias("end"))
     spans = spans.groupBy("imo_number", "start", "end", "terminal").agg(F.count("*").alias("calls"))
-    visits = chain_spans(spans, ["imo_number"], round(gap_hours * HOUR)).groupBy("imo_number", "first").agg(
+    return chain_spans(spans, ["imo_number"], round(gap_hours * HOUR))
+
+
+def port_visits(calls: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """One row per visit of a vessel, however often its calls report it."""
+    visits = visit_spans(calls, gap_hours).groupBy("imo_number", "first").agg(
         F.max("end").alias("end"), F.sum("calls").alias("calls"), F.collect_set("terminal").alias("terminals"))
     return visits.select("imo_number", F.timestamp_micros("first").alias("visit_start"),
                          F.timestamp_micros("end").alias("visit_end"), "calls",

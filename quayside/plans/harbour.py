@@ -11,14 +11,16 @@ import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.operators import forecast, identities, summaries, validation, vessel_history, vessel_names, visits
+from quayside.operators import estimates, forecast, identities, quality, routes, summaries, validation, vessel_history, vessel_names, visits
 from quayside.operators.analytics import DEFAULT_END, DEFAULT_START
-from quayside.operators.cleaning import clean_port_calls
+from quayside.operators.cleaning import clean_port_calls, type_port_rows
 from quayside.operators.sinks import read_stored
 from quayside.plans import feeds
 from quayside.plans import refresh as R
 from quayside.plans.runs import DEFAULT_AS_OF, clean_calls, prepare_session
+from quayside.schemas import PORT_KEY
 from quayside.session import new_run_dir
 from quayside.sources.tables import read_table
 from quayside.streaming import board, enrich
@@ -74,6 +76,37 @@ def run_identify_unnumbered_calls(spark: SparkSession, folder: str) -> DataFrame
     return vessel_names.identify_unnumbered(calls)
 
 
+def run_find_usual_routes(spark: SparkSession, folder: str, min_visits: int = 3) -> DataFrame:
+    """Routes from terminal to terminal that several visits have in common."""
+    spark = prepare_session(spark)
+    columns = ["imo_number", "arrival_time", "departure_time", "terminal"]
+    return routes.usual_routes(_clean_feed_calls(spark, feeds.all_port_sources(spark, folder), columns), min_visits)
+
+
+def run_flag_unusual_days(spark: SparkSession, folder: str, factor: float = 3, weeks: int = 8) -> DataFrame:
+    return quality.unusual_days(clean_calls(spark, folder), factor, weeks)
+
+
+def run_estimate_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of every call's terminal, duration and cargo; the calls are also written with gaps filled."""
+    estimated, run = estimates.estimate_missing(clean_calls(spark, folder)), new_run_dir(spark, "estimates")
+    estimated.write.parquet(posixpath.join(run, "estimated"))
+    estimated = spark.read.parquet(posixpath.join(run, "estimated"))
+    estimates.fill_missing(estimated).write.parquet(posixpath.join(run, "filled"))
+    return estimated.select(*PORT_KEY, *(t.name for t in estimates.TARGETS), *(t.estimate for t in estimates.TARGETS))
+
+
+def run_predict_departures(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+    return estimates.predict_departures(clean_calls(spark, folder), cutoff)
+
+
+def run_reconcile_port_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Port calls that only one of the two staging stores has, or that differ between them."""
+    rows = read_table(prepare_session(spark), folder, "port_rows")
+    stores = [type_port_rows(rows.where(F.col("src_file").startswith(f"raw/historical/port_{store}/"))).withColumn("store", F.lit(store)) for store in ("sql", "docs")]
+    return quality.store_differences(stores[0].unionByName(stores[1]))
+
+
 def run_quarantine_port_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write sound and faulty port rows apart; returns the failures per file and rule."""
     spark = prepare_session(spark)

@@ -120,3 +120,12 @@ def test_empty_calls(spark):
     for job in (visits.port_visits, visits.arrival_delays, visits.terminal_occupancy, forecast.terminal_arrivals,
                 identities.vessel_identities):
         assert job(calls).collect() == []
+
+
+def test_equal_spans_at_two_terminals_stay_in_one_visit(spark):
+    """Many calls with the same times, in any order, after an earlier visit of the same day."""
+    at = lambda hour: dt.datetime(2025, 3, 1, hour)
+    rows = [(1, at(1), at(1), "A")] + [(1, at(20), at(20), f"T{i}") for i in range(12)]
+    for parts in range(1, 6):
+        calls = spark.createDataFrame(rows, "imo_number bigint, arrival_time timestamp, departure_time timestamp, terminal string").repartition(parts)
+        assert sorted((r.calls, len(r.terminals)) for r in visits.port_visits(calls, 3).collect()) == [(1, 1), (12, 12)]
