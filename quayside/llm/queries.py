@@ -29,7 +29,8 @@ def run_archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are ordinary text, by fixed limits and by an isolation forest."""
-    return quality.quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    judged = quality.quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "path_length")
 
 
 def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
