@@ -44,18 +44,25 @@ def with_broken_rules(rows: DataFrame) -> DataFrame:
     return rows.withColumn("broken_rules", F.array_compact(F.array(*names)))
 
 
-def split_port_rows(rows: DataFrame, accepted: str, quarantine: str) -> None:
-    """Write sound rows unchanged to `accepted`, the others with their `broken_rules` to `quarantine`."""
-    checked = with_broken_rules(rows)
+def split_port_rows(rows: DataFrame, accepted: str, quarantine: str) -> DataFrame:
+    """Write sound rows unchanged to `accepted`, the others with their `broken_rules` to `quarantine`.
+
+    The rows are read and checked once; returns them with their `broken_rules`.
+    """
+    checked = with_broken_rules(rows).checkpoint()
     checked.where(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(accepted)
     checked.where(F.size("broken_rules") > 0).write.parquet(quarantine)
+    return checked
+
 
+def failures_per_file(checked: DataFrame) -> DataFrame:
+    """One row per landed file and rule it breaks: the failing rows and all rows of the file.
 
-def failures_per_file(rows: DataFrame) -> DataFrame:
-    """One row per landed file and rule it breaks: the failing rows and all rows of the file."""
+    Takes the rows with their `broken_rules`.
+    """
     rules = port_row_rules()
-    counts = rows.groupBy("src_file").agg(
-        F.count("*").alias("total_rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    counts = checked.groupBy("src_file").agg(
+        F.count("*").alias("total_rows"), *[F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules])
     entries = [F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("failing_rows")) for rule in rules]
     return counts.select("src_file", "total_rows", F.inline(F.array(*entries))).where("failing_rows > 0").select(
         "src_file", "rule", "failing_rows", "total_rows")

@@ -320,7 +320,7 @@ def run_snapshot_staging_tables(spark: SparkSession, folder: str, run_date: str
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", 1000).option("ignoreNullFields", "false")
          .partitionBy("store", "run_date").json(posixpath.join(root, kind)))
-    landed = [spark.read.json(posixpath.join(root, kind)).groupBy("store", "run_date")
+    landed = [spark.read.text(posixpath.join(root, kind)).groupBy("store", "run_date")
               .agg(F.count(F.lit(1)).alias("rows")).withColumn("kind", F.lit(kind)) for kind in ("port", "weather")]
     return reduce(DataFrame.unionByName, landed).select(
         "kind", "store", F.col("run_date").cast("date"), F.col("rows").cast("bigint"))
@@ -402,10 +402,11 @@ def raw_zone_sources(spark: SparkSession, raw: str, feed: str) -> list[DataFrame
 
 
 def refresh_from(spark: SparkSession, lake: R.Lake, landing: str | None = None, raw: str | None = None,
-                 as_of: object = None) -> dict[str, R.StageCounts]:
+                 as_of: object = None, **keep) -> dict[str, R.StageCounts]:
     """Refresh the warehouse from every feed of a landing folder, from a raw zone, or from both.
 
-    Missing and empty feeds add nothing; if no feed holds data, nothing is written.
+    Missing and empty feeds add nothing; if no feed holds data, nothing is written. `keep` names the
+    optional tables to make, as `refresh_warehouse` takes them.
     """
     port = all_port_sources(spark, landing) + live_port_sources(spark, landing) if landing else []
     weather = all_weather_sources(spark, landing) if landing else []
@@ -415,7 +416,7 @@ def refresh_from(spark: SparkSession, lake: R.Lake, landing: str | None = None,
     port_rows, weather_rows = aligned_union(port, "port"), aligned_union(weather, "weather")
     if all(rows is None or rows.isEmpty() for rows in (port_rows, weather_rows)):
         port_rows = weather_rows = None
-    return R.refresh_warehouse(spark, port_rows, weather_rows, lake, as_of)
+    return R.refresh_warehouse(spark, port_rows, weather_rows, lake, as_of, **keep)
 
 
 def run_clean_all_port_feeds(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> DataFrame:

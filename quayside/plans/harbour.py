@@ -111,8 +111,8 @@ def run_quarantine_port_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write sound and faulty port rows apart; returns the failures per file and rule."""
     spark = prepare_session(spark)
     rows, run = read_table(spark, folder, "port_rows"), new_run_dir(spark, "port-gate")
-    validation.split_port_rows(rows, posixpath.join(run, "accepted"), posixpath.join(run, "quarantine"))
-    return validation.failures_per_file(rows)
+    checked = validation.split_port_rows(rows, posixpath.join(run, "accepted"), posixpath.join(run, "quarantine"))
+    return validation.failures_per_file(checked)
 
 
 def run_live_vessel_board(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:

@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler calls. Jobs that answer dashboard questions share one
 warehouse per (folder, as_of) and session: the first one refreshes it under the cluster's shared
-folder (`spark.checkpoint.dir`), later ones read the stored star. Jobs that demonstrate a write
+folder (`spark.checkpoint.dir`), later ones read the stored star. Given the root of a lake that is refreshed
+elsewhere, they answer from it as it is at that moment. Jobs that demonstrate a write
 path (cleaning, exports, day replacement) write into a fresh run folder of their own.
 """
 
@@ -19,7 +20,7 @@ from quayside.operators import analytics as A
 from quayside.operators import profiling as P
 from quayside.operators import quality as Q
 from quayside.operators import warehouse as W
-from quayside.operators.sinks import read_stored
+from quayside.operators.sinks import find_stored, read_stored
 from quayside.plans import refresh as R
 from quayside.session import configure, new_run_dir
 from quayside.sources.tables import read_table
@@ -44,6 +45,12 @@ def _seasonal_range(as_of: object) -> tuple[str, str]:
     return A.year_ending(as_of)
 
 
+def stored_lake(spark: SparkSession, folder: str) -> R.Lake | None:
+    """The lake whose root `folder` is, if it has been refreshed."""
+    lake = R.Lake(folder)
+    return None if find_stored(spark, lake.table("fact_port_events"), S.FACT_SCHEMA) is None else lake
+
+
 def warehouse(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -> R.Lake:
     """The lake refreshed from `folder` in this session, refreshing it on first use."""
     spark = prepare_session(spark)
@@ -62,6 +69,9 @@ def warehouse(spark: SparkSession, folder: str, as_of: object = DEFAULT_AS_OF) -
 
 
 def _stored(spark: SparkSession, folder: str, as_of: object, what: str, reader):
+    """What `reader` gives: of a lake kept by refreshes as it is now, else of one refreshed from landed tables."""
+    if (folder, str(as_of)) not in {key[1:] for key in _warehouses} and (kept := stored_lake(spark, folder)):
+        return reader(prepare_session(spark), kept)
     lake = warehouse(spark, folder, as_of)
     key = (lake.root, what)
     if key not in _stored_reads:

@@ -12,6 +12,7 @@ from quayside.operators import analytics as A
 from quayside.operators import summaries
 from quayside.operators.sinks import read_stored
 from quayside.plans import refresh as R
+from quayside.plans import runs
 from quayside.sources.tables import read_table
 
 WHOLE = ("1900-01-01", "2999-12-31")
@@ -55,6 +56,14 @@ def test_answers_from_totals_equal_those_from_facts(spark, lake, span):
         assert got.columns == expected.columns and [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
 
 
+def test_dashboards_answer_from_the_lake_as_it_is_now(spark, tables, tmp_path):
+    lake, port = R.Lake(str(tmp_path / "lake")), read_table(spark, str(tables), "port_rows")
+    for part, as_of in ((R.landing_day() < "2025-10-01", "2026-03-01"), (R.landing_day() >= "2025-10-01", "2026-03-02")):
+        R.refresh_warehouse(spark, port.where(part), None, lake, as_of)
+        assert runs.run_total_events(spark, lake.root).first()[0] == A.total_events(R.read_star(spark, lake)).first()[0]
+    assert runs.run_total_events(spark, lake.root).first()[0] == runs.run_total_events(spark, str(tables)).first()[0]
+
+
 def test_a_refresh_renews_only_the_days_it_touched(spark, lake, tables):
     files = lambda: {f for (f,) in totals_of(spark, lake).select(F.input_file_name()).distinct().collect()}
     before = files()

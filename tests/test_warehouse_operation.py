@@ -33,7 +33,7 @@ def test_port_gate(spark, scratch):
     landed = spark.createDataFrame(rows + rows[1:2], S.RAW_PORT_SCHEMA)
     checked = validation.with_broken_rules(landed).collect()
     assert [r.broken_rules for r in checked] == [rules for _, rules in faults] + [["missing_id"]]
-    report = {r.rule: (r.src_file, r.failing_rows, r.total_rows) for r in validation.failures_per_file(landed).collect()}
+    report = {r.rule: (r.src_file, r.failing_rows, r.total_rows) for r in validation.failures_per_file(validation.with_broken_rules(landed)).collect()}
     assert report == {rule: ("a", 2 if rule == "missing_id" else 1, 9) for rule in validation.port_row_rules()}
     validation.split_port_rows(landed, f"{scratch}/accepted", f"{scratch}/quarantine")
     parts = [spark.read.parquet(f"{scratch}/{part}").select(landed.columns) for part in ("accepted", "quarantine")]

@@ -83,7 +83,7 @@ def test_vessel_under_two_names_keeps_earliest(spark):
 
 def test_top_ten_breaks_ties_by_group(spark):
     facts = spark.createDataFrame([(f"F{i:02d}",) for i in range(11)], "flag string")
-    got = [r.flag for r in A._top(facts.groupBy("flag").count(), "count", ["flag"]).collect()]
+    got = [r.flag for r in A.top_groups(facts.groupBy("flag").count(), "count", ["flag"]).collect()]
     assert got == [f"F{i:02d}" for i in range(10)]
 
 
