@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import columns as C
+from quayside.operators.analytics import DEFAULT_END, DEFAULT_START, in_range, top_groups
 from quayside.operators.carry import carry_last
 from quayside.operators.warehouse import event_id
 from quayside.schemas import ddl
@@ -69,3 +70,15 @@ def history_of(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     events = calls.select("imo_number", C.event_time().alias("at"), event_id().alias("event_id"))
     events = events.join(moments.select("imo_number", "at", "valid_from"), ["imo_number", "at"])
     return _periods(moments), events.select("event_id", period_key().alias("period_key"), vessel_group().alias("vessel_group"))
+
+
+def top_vessels(facts: DataFrame, events: DataFrame, history: DataFrame, start=DEFAULT_START, end=DEFAULT_END, k: int = 10) -> DataFrame:
+    """The vessels with the most events of a range, under the name, type and flag they had at each.
+
+    `events` and `history` are the stored periods of events and of vessels. A vessel that was renamed
+    within the range counts under both names.
+    """
+    known = in_range(facts, start, end).select("event_id", "cargo_volume").join(events, "event_id").join(history, "period_key")
+    sums = known.groupBy(F.col("vessel_name").alias("vessel"), F.col("vessel_type").alias("type"), "flag").agg(
+        F.count("*").alias("visits"), F.sum("cargo_volume").alias("total_cargo"))
+    return top_groups(sums, "visits", ["vessel", "type", "flag"], k)

@@ -205,9 +205,11 @@ def run_decode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.decode_weather_messages(read_table(prepare_session(spark), folder, "topic_messages"))
 
 
-def replayed_topic(spark: SparkSession, folder: str, files: int = 8) -> str:
+def replayed_topic(spark: SparkSession, folder: str, most_per_file: int = 500_000) -> str:
+    """A saved topic as files in offset order, of which a stream can take some per batch."""
     topic_dir = posixpath.join(new_run_dir(spark, "file-topic"), "messages")
-    L.replay_topic(read_table(spark, folder, "topic_messages"), topic_dir, files)
+    messages = read_table(spark, folder, "topic_messages")
+    L.replay_topic(messages, topic_dir, max(8, -(-messages.count() // most_per_file)))
     return topic_dir
 
 

@@ -198,12 +198,23 @@ def run_terminal_service_levels(spark: SparkSession, folder: str, start: str = D
     return summaries.service_levels(days, R.read_star(spark, lake).dim_terminal, start, end)
 
 
-def run_load_vessel_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's name, type and flag with the period in which they held."""
-    spark = prepare_session(spark)
+def _lake_with_history(spark: SparkSession, folder: str) -> tuple[R.Lake, DataFrame]:
+    """A lake refreshed from port rows, and its vessels as they were over time."""
     lake = R.Lake(new_run_dir(spark, "vessel-history"))
     R.refresh_warehouse(spark, read_table(spark, folder, "port_rows"), None, lake, DEFAULT_AS_OF, vessel_history=True)
-    return read_stored(spark, lake.table("dim_vessel_history"), vessel_history.HISTORY_SCHEMA).drop("period_key", "vessel_group")
+    return lake, read_stored(spark, lake.table("dim_vessel_history"), vessel_history.HISTORY_SCHEMA)
+
+
+def run_load_vessel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's name, type and flag with the period in which they held."""
+    return _lake_with_history(prepare_session(spark), folder)[1].drop("period_key", "vessel_group")
+
+
+def run_top_vessels_by_period(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """The busiest vessels of a range under the names they bore then."""
+    lake, history = _lake_with_history(prepare_session(spark), folder)
+    events = read_stored(spark, lake.table("event_vessel_periods"), vessel_history.EVENT_PERIODS_SCHEMA)
+    return vessel_history.top_vessels(R.read_star(spark, lake).fact, events, history, start, end)
 
 
 def run_reset_warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -59,5 +60,16 @@ def test_late_calls_correct_stored_periods_and_every_fact_has_one(spark, tables,
     events = read_stored(spark, lake.table("event_vessel_periods"), H.EVENT_PERIODS_SCHEMA)
     facts = R.read_star(spark, lake).fact.join(events, "event_id").join(stored, "period_key")
     assert facts.count() == events.count() == stored.agg(F.sum("calls")).first()[0]
+    top = H.top_vessels(R.read_star(spark, lake).fact, events, stored, "2025-01-01", "2025-12-31", 1000)
+    spans = {imo: [] for imo, *_ in got}
+    for imo, start, end, *names, _ in got:
+        spans[imo].append((start, end, tuple(names)))
+    counts = Counter()
+    for c in calls.collect():
+        at = norm(c.arrival_time or c.departure_time)
+        if c.imo_number and at and at.year == 2025:
+            counts[next(names for start, end, names in spans[c.imo_number] if start <= at and (end is None or at < end))] += 1
+    assert {(r.vessel, r.type, r.flag): r.visits for r in top.collect()} == counts
+
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     assert facts.where((day < F.to_date("valid_from")) | (day > F.to_date("valid_to"))).isEmpty()
