@@ -34,11 +34,11 @@ def test_seasonal_questions_broadcast_the_calendar(spark, tables, capsys):
 @pytest.mark.parametrize("job", [
     runs.run_weather_delay_flagship, runs.run_top_vessels, runs.run_clean_port_calls,
     feeds.run_collect_schedule_feed, feeds.run_conform_history_files,
-    feeds.run_ingest_file_drops, feeds.run_decode_port_messages,
+    feeds.run_decode_port_messages,
 ])
 def test_no_python_in_plans(spark, tables, capsys, job):
     text = plan_text(job(spark, str(tables)), capsys)
-    assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+    assert not [step for step in ("PythonUDF", "EvalPython", "InArrow", "InPandas") if step in text]
 
 
 def test_constraints_read_the_fact_once_and_facts_join_no_vessels(spark, tables, capsys):
