@@ -1,20 +1,23 @@
 """Quality rules: counts of each text, fixed limits, and an isolation forest over the counts.
 
 Documents that ordinary text surrounds on all sides need many random splits to be told apart;
-odd ones need few. The forest is grown on documents labelled good, and the path length below
-which a document is rejected is set on other labelled rows.
+odd ones need few. The forest is grown on half of the documents labelled good, and the path length
+below which a document is rejected is set on all labelled rows of the other half.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.texts import text_rows
+from quayside.operators.joins import sized_broadcast
 
 WHITE = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -22,6 +25,14 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 PUNCTUATION = b".,;:!?"
 WINDOW = 5
+#: The forest has so many trees, each of so many documents that no other tree has, if there are enough.
+TREES, TREE_ROWS = 100, 256
+#: So many forests are grown, as random splits turn out better or worse; the one that tells most bad rows apart is kept.
+FORESTS = 5
+#: Path lengths are told apart in steps of one part in so many when the threshold is set.
+STEPS = 1024
+#: Labels are broadcast up to so many rows.
+MAX_LABELS = 1_000_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -99,11 +110,11 @@ def _expected(n: int) -> float:
     return 0.0 if n < 2 else 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> Forest:
-    """Isolation trees over random samples of `rows`, split at random between the extremes.
+def grow_forest(rows: np.ndarray, spread: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7) -> Forest:
+    """Isolation trees over parts of `rows`, which come in random order, split at random between the extremes.
 
-    The cut is drawn a little beyond the range of the rows, so that values no good document has
-    end in a branch of their own.
+    The cut is drawn a little beyond the range of a part, by a share of `spread`, the range of all good
+    documents, so that values no good document has end in a branch of their own.
     """
     rng = np.random.default_rng(seed)
     size = min(sample, len(rows))
@@ -111,9 +122,9 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
     nodes = 2 ** (depth + 1)
     arrays = [np.zeros((trees, nodes), kind) for kind in (np.int32, float, np.int32, np.int32, float)]
     feature, split, left, right, length = arrays
-    spread = rows.max(0) - rows.min(0) + 1e-3
     for t in range(trees):
-        todo, free = [(0, rows[rng.choice(len(rows), size, replace=False)], 0)], 1
+        own = slice(t * size, (t + 1) * size) if len(rows) >= trees * size else rng.choice(len(rows), size, replace=False)
+        todo, free = [(0, rows[own], 0)], 1
         while todo:
             node, part, level = todo.pop()
             left[t, node] = right[t, node] = node
@@ -130,15 +141,16 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
     return Forest(*arrays, depth)
 
 
-def choose_threshold(lengths: np.ndarray, good: np.ndarray, most_lost: float) -> float:
-    """The path length under which most bad rows fall, with at most `most_lost` of the good ones."""
-    if good.all() or not good.any():
-        return -1.0
-    cuts = np.unique(lengths)
-    bad_below = np.searchsorted(np.sort(lengths[~good]), cuts) / (~good).sum()
-    good_below = np.searchsorted(np.sort(lengths[good]), cuts) / good.sum()
+def choose_threshold(cuts: np.ndarray, good: np.ndarray, bad: np.ndarray, most_lost: float) -> tuple[float, float]:
+    """The path length under which most bad rows fall, with at most `most_lost` of the good ones, after what it gains.
+
+    `good` and `bad` count the rows at each of the ascending path lengths `cuts`.
+    """
+    if not good.sum() or not bad.sum():
+        return 0.0, -1.0
+    bad_below, good_below = ((np.cumsum(n) - n) / n.sum() for n in (bad, good))
     gain = np.where(good_below <= most_lost, bad_below - good_below, -1)
-    return float(cuts[int(gain.argmax())]) if gain.max() > 0 else -1.0
+    return (float(gain.max()), float(cuts[int(gain.argmax())])) if gain.max() > 0 else (0.0, -1.0)
 
 
 def labelled_sample(labels: DataFrame, id_col: str, columns: list[str], most: int) -> DataFrame:
@@ -149,26 +161,39 @@ def labelled_sample(labels: DataFrame, id_col: str, columns: list[str], most: in
 
 
 def fit_forest(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-               max_labelled: int = 6000, most_lost: float = 0.01) -> tuple[Forest | None, float]:
+               most_lost: float = 0.01) -> tuple[Forest | None, float]:
     """A forest of good documents and the path length under which a document is rejected.
 
-    They see about `max_labelled` labelled rows, half each; at most `most_lost` of the good ones
-    may fall under the threshold. Without good and bad labels nothing is rejected.
+    All labelled documents count: half of them for the forest and its ranges, half for the threshold,
+    under which at most `most_lost` of the good ones may fall. Without good and bad labels nothing is rejected.
     """
-    sample = labelled_sample(labels, id_col, [label_col], max_labelled)
-    known = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(
+    marked = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias(label_col)).where(F.col(label_col).isNotNull())
+    known = docs.select(id_col, text_col).join(sized_broadcast(marked, MAX_LABELS), id_col).select(
         F.struct(id_col, label_col).alias("key"), text_col)
-    seen = text_rows(known, lambda texts: [[text_counts(t)[1] for t in texts]], "shares array<double>", "key", text_col)
-    rows = (seen.where(F.col(f"key.{label_col}").isNotNull())
-            .select(f"key.{label_col}", "shares", F.xxhash64(f"key.{id_col}").alias("order")).orderBy("order", "shares").collect())
-    if not rows:
-        return None, -1.0
-    shares, good = np.array([r[1] for r in rows], float), np.array([r[0] == 1 for r in rows], bool)
-    fit = np.arange(len(rows)) % 2 == 0
-    if (good & fit).sum() < 2:
+    seen = text_rows(known, lambda texts: [[text_counts(t)[1] for t in texts]], "shares array<double>", "key", text_col).select(
+        (F.col(f"key.{label_col}") == 1).alias("good"), "shares", F.xxhash64(f"key.{id_col}").alias("order")).checkpoint()
+    fit = seen.where("good AND order % 2 = 0")
+    rows = fit.orderBy("order", "shares").limit(TREES * TREE_ROWS).collect()
+    if len(rows) < 2:
         return None, -1.0
-    forest = grow_forest(shares[good & fit])
-    return forest, choose_threshold(forest.path_lengths(shares[~fit]), good[~fit], most_lost)
+    shares = np.array([r["shares"] for r in rows], float)
+    ranges = fit.agg(*(F.max(F.col("shares")[k]) - F.min(F.col("shares")[k]) for k in range(shares.shape[1]))).first()
+    forests = [grow_forest(shares, np.array(ranges, float) + 1e-3, seed=seed) for seed in range(FORESTS)]
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = np.array(batch.column(1).to_pylist(), float).reshape(batch.num_rows, shares.shape[1])
+            for k, forest in enumerate(forests):
+                steps = np.floor(forest.path_lengths(made) * STEPS) / STEPS
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(made), k, np.int32)), batch.column(0), pa.array(steps)], names=["forest", "good", "length"])
+
+    lengths_seen = seen.where("order % 2 != 0").select("good", "shares").mapInArrow(lengths, "forest int, good boolean, length double")
+    counted = lengths_seen.groupBy("forest", "length").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("forest", "length").collect()
+    table = np.array(counted, float).reshape(-1, 4)
+    found = [choose_threshold(*table[table[:, 0] == k, 1:].T, most_lost) for k in range(FORESTS)]
+    best = max(range(FORESTS), key=lambda k: found[k][0])
+    return forests[best], found[best][1]
 
 
 def judge(docs: DataFrame, forest: Forest | None, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

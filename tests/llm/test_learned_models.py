@@ -64,6 +64,22 @@ def test_quality_rejects_junk_and_keeps_clean_documents(spark, labelled):
     assert (found[2].n_repeat_words, found[3].n_dup_lines, found[2].kept) == (10, 2, False)
 
 
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('Ship ', id, ' came in, and left at noon.') AS text", "IF(id % 10 = 0, 0, 1) AS quality")
+    grown, counted, grow, choose = [], [], quality.grow_forest, quality.choose_threshold
+    monkeypatch.setattr(quality, "grow_forest", lambda rows, *rest, **seed: grown.append(len(rows)) or grow(rows, *rest, **seed))
+    monkeypatch.setattr(quality, "choose_threshold", lambda cuts, good, bad, lost: counted.append((good.sum(), bad.sum())) or choose(cuts, good, bad, lost))
+    quality.fit_forest(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert grown[0] + counted[0][0] == 8100 and 300 < counted[0][1] < 600
+
+
+def test_the_threshold_loses_few_good_documents():
+    lengths, good, bad = np.array([3.0, 5.0, 8.0, 9.0]), np.array([0, 1, 50, 49]), np.array([6, 2, 1, 1])
+    assert quality.choose_threshold(lengths, good, bad, 0.01)[1] == 8
+    assert quality.choose_threshold(lengths, good, bad, 0.001)[1] == 5
+    assert quality.choose_threshold(lengths, good, 0 * bad, 0.01) == (0, -1)
+
+
 def test_class_model_counts_exactly_and_beats_single_words(spark):
     # Made-up text in which two kinds of words take turns.
     rng = random.Random(8)
