@@ -34,3 +34,16 @@ def test_a_backlog_lands_in_one_file_per_hour(spark, tmp_path):
     assert landed.count() == 400
     files = Counter(path.rsplit("/", 1)[0] for path in landed.inputFiles())
     assert len(files) == 3 and set(files.values()) == {1}
+
+
+def test_few_pages_are_held_as_objects_at_once():
+    row = '<tr><td><a href="/vessels/{0}">Ship {0}</a></td><td>Cargo</td><td>PA</td><td>x</td></tr>'
+    html = ["<table><tr></tr>" + "".join(row.format(100 * page + i) for i in range(20)) + "</table>" for page in range(1000)]
+    batch = pa.array([*html, None])
+    tracemalloc.start()
+    found = pages._parsed.func(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1001 and len(found[1000]) == 0
+    assert found[999][19].as_py() == {"name": "Ship 99919", "type": "Cargo", "flag": "PA", "href": "/vessels/99919"}
+    assert peak < 3_000_000
