@@ -36,6 +36,18 @@ def test_a_backlog_lands_in_one_file_per_hour(spark, tmp_path):
     assert len(files) == 3 and set(files.values()) == {1}
 
 
+def test_a_cleaned_batch_takes_no_more_room_than_the_clean_zone(spark, tmp_path):
+    # Made-up calls, all of one day.
+    rows = spark.range(20_000).select(
+        F.concat(F.lit("V"), "id").alias("vessel_id"), F.lit("2026-01-01T05:00:00").alias("arrival_time"),
+        F.lit("Test vessel").alias("vessel_name"), F.lit("raw/historical/port_sql/2026-01-01/a").alias("src_file"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = _bytes_in(shared)
+    counts = refresh.clean_port_job(spark, rows, f"{tmp_path}/port", "2026-01-02 00:00:00")
+    assert counts.counts["inserted"] == 20_000
+    assert _bytes_in(shared) - before < 2 * _bytes_in(f"{tmp_path}/port")
+
+
 def test_few_pages_are_held_as_objects_at_once():
     row = '<tr><td><a href="/vessels/{0}">Ship {0}</a></td><td>Cargo</td><td>PA</td><td>x</td></tr>'
     html = ["<table><tr></tr>" + "".join(row.format(100 * page + i) for i in range(20)) + "</table>" for page in range(1000)]
