@@ -59,3 +59,18 @@ def test_few_pages_are_held_as_objects_at_once():
     assert len(found) == 1001 and len(found[1000]) == 0
     assert found[999][19].as_py() == {"name": "Ship 99919", "type": "Cargo", "flag": "PA", "href": "/vessels/99919"}
     assert peak < 3_000_000
+
+
+def test_a_first_load_stores_its_rows_once(spark, tmp_path):
+    # Made-up calls of three days, one of them landed twice.
+    rows = spark.createDataFrame([("V1", "2026-01-01T05:00:00"), ("V1", "2026-01-01T05:00:00"), ("V2", "2026-01-02T05:00:00"), ("V3", None)],
+                                 "vessel_id string, arrival_time string")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = _bytes_in(shared)
+    first = refresh.clean_port_job(spark, rows, f"{tmp_path}/port", "2026-01-03 00:00:00")
+    assert _bytes_in(shared) == before
+    assert sorted(first.days) == [dt.date(2026, 1, day) for day in (1, 2, 3)]
+    assert [first.counts[stage] for stage in ("union", "deduplicated", "inserted")] == [4, 3, 3]
+    again = refresh.clean_port_job(spark, rows, f"{tmp_path}/port", "2026-01-03 00:00:00")
+    assert sorted(again.days) == sorted(first.days)
+    assert [again.counts[stage] for stage in ("union", "deduplicated", "inserted")] == [4, 3, 0]
