@@ -74,3 +74,14 @@ def test_a_first_load_stores_its_rows_once(spark, tmp_path):
     again = refresh.clean_port_job(spark, rows, f"{tmp_path}/port", "2026-01-03 00:00:00")
     assert sorted(again.days) == sorted(first.days)
     assert [again.counts[stage] for stage in ("union", "deduplicated", "inserted")] == [4, 3, 0]
+
+
+def test_python_workers_get_small_batches_of_long_rows(spark):
+    pages = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("html"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    found = [row["size"] for row in pages.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
