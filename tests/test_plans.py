@@ -74,3 +74,23 @@ def test_hot_key_is_reduced_before_the_shuffle(spark, capsys):
     assert rows == {k: (v[1], v[2]) for k, v in brute.items()}
     text = plan_text(got, capsys)
     assert "partial_min" in text and "Exchange" in text
+
+
+def test_wide_calls_are_ranked_and_reduced_before_the_shuffle(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.cleaning import clean_port_calls
+    from quayside.operators.dedup import keep_first, keep_smallest
+
+    # Rows made up for the test: the missing key holds a third of them, and many tie on the order.
+    df = spark.range(3_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 97).alias("k"),
+        F.when(F.col("id") % 7 > 0, (F.col("id") * 31) % 11).alias("a"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 13).alias("carried"),
+    ).repartition(8)
+    assert sorted(map(str, keep_first(df, ["k"], ["a"]).collect())) == sorted(map(str, keep_smallest(df, ["k"], ["a"]).collect()))
+    text = plan_text(clean_port_calls(spark.createDataFrame([("1", "A")], "vessel_id string, status string"), "2026-03-01"), capsys)
+    steps = re.findall(r"^\(\d+\) (\w+)", text, re.M)
+    assert "SortAggregate" not in steps
+    first, last = (i for i, step in enumerate(steps) if step == "WindowGroupLimit")
+    assert first < steps.index("Exchange") < last
